@@ -1,0 +1,15 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup sides up to this many rows are broadcast; larger ones are shuffled,
+# and adaptive execution may still broadcast them once their real size is known.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only after counting the side's rows (a lookup-sized scan)."""
+    return F.broadcast(df) if df.count() <= max_rows else df
