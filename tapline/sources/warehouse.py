@@ -5,7 +5,7 @@
   touched and an empty batch still clears its run.
 * Lookups, cleaned taps and summaries are *state tables*: every write goes to
   a new numbered folder and a state becomes current only once its commit
-  record is written, after any validation. A job therefore never overwrites
+  file is written, after any validation. A job therefore never overwrites
   what it reads, a failed or interrupted write leaves the previous state
   current, and a retry simply writes the next folder.
 * Reports are CSV folders, overwritten each run.
@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,14 +27,8 @@ from tapline import schemas
 from tapline.sources import fs
 from tapline.sources.tables import conform_to, empty
 
-COMMIT = T.StructType(
-    [
-        T.StructField("state", T.StringType()),
-        T.StructField("etl_run_id", T.StringType()),
-        T.StructField("etl_loaded_at", T.TimestampNTZType()),
-        T.StructField("row_count", T.LongType()),
-    ]
-)
+# Written last, once a state's data is complete and validated.
+COMMIT_FILE = "_COMMITTED.json"
 
 
 class StateTable:
@@ -51,7 +47,7 @@ class StateTable:
     def current(self) -> str | None:
         """The newest committed state, or None when nothing is stored yet."""
         for name in reversed(self._states()):
-            if fs.exists(self.spark, f"{self.path}/{name}/commit/_SUCCESS"):
+            if fs.exists(self.spark, f"{self.path}/{name}/{COMMIT_FILE}"):
                 return name
         return None
 
@@ -66,11 +62,12 @@ class StateTable:
         df = self.spark.read.schema(self.schema).parquet(f"{self.path}/{state}/data")
         return df.select(*self.schema.fieldNames())
 
-    def commits(self) -> DataFrame:
-        """Commit records of every committed state."""
-        if self.current() is None:
-            return empty(self.spark, COMMIT)
-        return self.spark.read.schema(COMMIT).parquet(f"{self.path}/*/commit")
+    def commit_record(self, state: str | None = None) -> dict | None:
+        """Run id, load time and row count of the current (or a given) state."""
+        state = state or self.current()
+        if state is None:
+            return None
+        return json.loads(fs.read_text(self.spark, f"{self.path}/{state}/{COMMIT_FILE}"))
 
     def write(self, df: DataFrame, run_id: str | None = None, loaded_at: dt.datetime | None = None,
               validate: Callable[[DataFrame], None] | None = None) -> int:
@@ -82,7 +79,7 @@ class StateTable:
         states = self._states()
         state = f"{(int(states[-1]) + 1) if states else 1:08d}"
         data = f"{self.path}/{state}/data"
-        rows = Observation(f"rows_{state}_{abs(hash(self.path))}")
+        rows = Observation(f"rows_{uuid.uuid4().hex}")
         observed = conform_to(df, self.schema).observe(rows, F.count(F.lit(1)).alias("n"))
         writer = observed.write.mode("errorifexists")
         if self.partition_by:
@@ -91,8 +88,9 @@ class StateTable:
         if validate is not None:
             validate(self.read(state))
         count = int(rows.get["n"])
-        record = self.spark.createDataFrame([(state, run_id, loaded_at, count)], COMMIT)
-        record.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/{state}/commit")
+        record = {"state": state, "etl_run_id": run_id, "row_count": count,
+                  "etl_loaded_at": loaded_at.isoformat(sep=" ") if loaded_at else None}
+        fs.write_text(self.spark, f"{self.path}/{state}/{COMMIT_FILE}", json.dumps(record))
         return count
 
 
