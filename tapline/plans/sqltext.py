@@ -4,9 +4,10 @@ The fragments spell out the same rules as the Spark code: Unicode white-space
 trimming, month-first dates, body-number normalisation and the stacked feeds.
 """
 
-from tapline.functions.text import WHITESPACE
+from tapline.functions.text import WHITESPACE, WHITESPACE_CLASS
 from tapline.plans.runs import DAILY_RUN, PRIOR_RUN
 
+WS_CLASS = WHITESPACE_CLASS
 WS_CHARS = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
 
 
