@@ -69,6 +69,21 @@ class StateTable:
             return None
         return json.loads(fs.read_text(self.spark, f"{self.path}/{state}/{COMMIT_FILE}"))
 
+    def committed_before(self, state: str) -> str | None:
+        """The newest committed state older than ``state``."""
+        for name in reversed(self._states()):
+            if name < state and fs.exists(self.spark, f"{self.path}/{name}/{COMMIT_FILE}"):
+                return name
+        return None
+
+    def state_of_run(self, run_id: str) -> str | None:
+        """The newest committed state written by run ``run_id``."""
+        for name in reversed(self._states()):
+            path = f"{self.path}/{name}/{COMMIT_FILE}"
+            if fs.exists(self.spark, path) and json.loads(fs.read_text(self.spark, path))["etl_run_id"] == run_id:
+                return name
+        return None
+
     def write(self, df: DataFrame, run_id: str | None = None, loaded_at: dt.datetime | None = None,
               validate: Callable[[DataFrame], None] | None = None) -> int:
         """Write ``df`` as the next state and commit it; returns the row count.
