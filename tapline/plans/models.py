@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +31,36 @@ def failure_examples(raw: DataFrame) -> DataFrame:
     )
 
 
+def binned_auc(scored: DataFrame, bins: int = 1000) -> float:
+    """Area under the ROC curve from a histogram of scores (label 1.0 = positive).
+
+    The histogram is one aggregation; only its ``bins`` rows reach the driver.
+    Ties within a bin count as half, as the rank form of the statistic does.
+    """
+    hist = scored.groupBy(F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).alias("b")).agg(
+        F.count_if(F.col("label") == 1.0).alias("pos"), F.count_if(F.col("label") == 0.0).alias("neg")
+    ).collect()
+    total_pos = sum(r["pos"] for r in hist)
+    total_neg = sum(r["neg"] for r in hist)
+    if not total_pos or not total_neg:
+        return 0.5
+    area, neg_below = 0.0, 0
+    for r in sorted(hist, key=lambda r: r["b"]):
+        area += r["pos"] * (neg_below + 0.5 * r["neg"])
+        neg_below += r["neg"]
+    return area / (total_pos * total_neg)
+
+
 def tap_failure_model(spark: SparkSession, sources: str) -> DataFrame:
     """Logistic regression on hashed categorical features, scored on a held-out tenth-hash split.
 
     Feature hashing needs no vocabulary collected to the driver, so the number
-    of locations can grow without bound.
+    of locations can grow without bound. Training and scoring run in a sibling
+    session (same cluster): model closures capture session state, and a
+    session that has recorded write observations cannot be serialised into
+    them.
     """
-    src = Sources(spark, sources)
+    src = Sources(spark.newSession(), sources)
     examples = failure_examples(stack_feeds(src.bus_taps, src.shelter_taps))
     train, test = examples.where("is_train"), examples.where("NOT is_train")
     pipeline = Pipeline(stages=[
@@ -47,7 +70,7 @@ def tap_failure_model(spark: SparkSession, sources: str) -> DataFrame:
     ])
     model = pipeline.fit(train)
     scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
+    auc = binned_auc(scored.select(vector_to_array("probability")[1].alias("p"), "label"))
     stats = scored.agg(
         F.count(F.lit(1)).alias("test_rows"), F.avg("label").alias("test_failure_rate"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("test_accuracy"),
