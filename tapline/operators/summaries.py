@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapline import schemas
-from tapline.operators.attribution import attribute
+from tapline.operators.attribution import RouteLookups, attribute
 
 # Finest grain the three summaries share: rolling them up from this grain is
 # exact because counts and integer sums are additive.
@@ -43,13 +43,13 @@ def roll_up(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def route_summary_from_cells(cells: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Route summary from cells: each cell counts once per bridge row it matches."""
+def route_summary_from_cells(cells: DataFrame, lookups: RouteLookups) -> DataFrame:
+    """Route summary from cells: each cell counts once per lookup-route combination it matches."""
     by_location = roll_up(cells, ["tanggal", "sumber", "lokasi_var", "gate_in_boo"]).select(
         "tanggal", "sumber", "lokasi_var", "gate_in_boo",
         F.col("jumlah_pelanggan").alias("taps"), F.col("total_amount").alias("amount"),
     )
-    return roll_up(attribute(by_location, bridge), schemas.ROUTE_GROUP)
+    return roll_up(attribute(by_location, lookups), schemas.ROUTE_GROUP)
 
 
 def stack_summaries(card_type: DataFrame | None = None, fare: DataFrame | None = None,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tapline import schemas
-from tapline.operators.attribution import route_bridge
+from tapline.operators.attribution import RouteLookups, route_lookups
 from tapline.operators.conform import stamp_lineage
 from tapline.operators.merge import upsert
 from tapline.operators.summaries import (
@@ -104,7 +104,7 @@ def build_silver(wh: Warehouse, stamp: RunStamp, validate: bool = True) -> dict[
     return {"silver_batch": int(batch_rows.get["n"]), "silver_total": total}
 
 
-def new_summaries(silver: DataFrame, bridge: DataFrame, stamp: RunStamp) -> DataFrame:
+def new_summaries(silver: DataFrame, lookups: RouteLookups, stamp: RunStamp) -> DataFrame:
     """The three summaries of all successful cleaned taps, stacked and stamped.
 
     Successful taps are pre-aggregated once to (day, source, location, card
@@ -115,13 +115,13 @@ def new_summaries(silver: DataFrame, bridge: DataFrame, stamp: RunStamp) -> Data
     stacked = stack_summaries(
         card_type=roll_up(cells, schemas.CARD_TYPE_KEY),
         fare=roll_up(cells, schemas.FARE_KEY),
-        route=route_summary_from_cells(cells, bridge),
+        route=route_summary_from_cells(cells, lookups),
     )
     return stamp_lineage(stacked, stamp.run_id, stamp.loaded_at).select(*schemas.GOLD.fieldNames())
 
 
-def current_bridge(wh: Warehouse) -> DataFrame:
-    return route_bridge(wh.roster.read(), wh.shelters.read(), wh.routes.read())
+def current_lookups(wh: Warehouse) -> RouteLookups:
+    return route_lookups(wh.roster.read(), wh.shelters.read(), wh.routes.read())
 
 
 def build_gold(wh: Warehouse, stamp: RunStamp) -> dict[str, int]:
@@ -134,7 +134,7 @@ def build_gold(wh: Warehouse, stamp: RunStamp) -> dict[str, int]:
     it was committed. The merge never deletes: groups no longer supported
     keep their old measures and stamps.
     """
-    fresh = new_summaries(wh.silver.read(), current_bridge(wh), stamp)
+    fresh = new_summaries(wh.silver.read(), current_lookups(wh), stamp)
     merged = upsert(wh.gold.read(), fresh, schemas.GOLD_KEY, null_safe_keys=True)
     per_summary = Observation(f"gold_{uuid.uuid4().hex}")
     observed = merged.observe(

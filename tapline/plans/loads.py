@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tapline import schemas
 from tapline.operators.summaries import stack_summaries, successful, summarize
-from tapline.operators.attribution import attribute
 from tapline.operators.conform import stamp_lineage
 from tapline.plans import daily, sqltext
 from tapline.plans.daily import Feeds
@@ -32,9 +31,12 @@ def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
 
 
 def adopt_prior_state(wh: Warehouse, src: Sources, with_gold: bool = True) -> None:
-    """Store the earlier runs' cleaned taps and, optionally, their summaries."""
-    wh.silver.write(src.clean_taps_prior, PRIOR_RUN.run_id, PRIOR_RUN.loaded_at,
-                    validate=daily.check_unique_key(schemas.SILVER_KEY))
+    """Store the earlier runs' cleaned taps and, optionally, their summaries.
+
+    The adopted taps are not key-checked on their own: the first merge into
+    them checks the merged table, which keeps any repeated or NULL uuid.
+    """
+    wh.silver.write(src.clean_taps_prior, PRIOR_RUN.run_id, PRIOR_RUN.loaded_at)
     if with_gold:
         daily.refresh_dimensions(wh, src.routes, src.shelter_corridors, src.bus_roster, PRIOR_RUN)
         daily.build_gold(wh, PRIOR_RUN)
@@ -144,9 +146,9 @@ def preview_limit(spark: SparkSession, sources: str) -> DataFrame:
     return ranked.select("rank", *schemas.BY_ROUTE.fieldNames())
 
 
-def rebuild(silver: DataFrame, bridge: DataFrame, stamp: RunStamp) -> DataFrame:
+def rebuild(silver: DataFrame, lookups, stamp: RunStamp) -> DataFrame:
     """The three summaries from scratch over ``silver``, stacked, with no merge."""
-    return daily.new_summaries(silver, bridge, stamp)
+    return daily.new_summaries(silver, lookups, stamp)
 
 
 def _silver_after_run(spark: SparkSession, sources: str, label: str) -> tuple[Warehouse, Sources]:
@@ -162,7 +164,7 @@ def _silver_after_run(spark: SparkSession, sources: str, label: str) -> tuple[Wa
 def rebuild_gold(spark: SparkSession, sources: str) -> DataFrame:
     """Summaries rebuilt from all cleaned taps after run R; unsupported groups are absent."""
     wh, _ = _silver_after_run(spark, sources, "rebuild_gold")
-    return rebuild(wh.silver.read(), daily.current_bridge(wh), DAILY_RUN)
+    return rebuild(wh.silver.read(), daily.current_lookups(wh), DAILY_RUN)
 
 
 def _null_safe_key(a: DataFrame, b: DataFrame):
@@ -173,7 +175,7 @@ def stale_gold_groups(spark: SparkSession, sources: str) -> DataFrame:
     """Stored summary rows that no current successful tap supports any more."""
     wh = _daily_state(spark, sources, "stale_gold", stop_after="gold")
     stored = wh.gold.read()
-    fresh = rebuild(wh.silver.read(), daily.current_bridge(wh), DAILY_RUN).select(*schemas.GOLD_KEY)
+    fresh = rebuild(wh.silver.read(), daily.current_lookups(wh), DAILY_RUN).select(*schemas.GOLD_KEY)
     return stored.join(fresh, _null_safe_key(stored, fresh), "left_anti")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tapline import schemas
 from tapline.functions import fold_spaces, normalize_identifier, strip_whitespace, trim_key
-from tapline.operators.joins import broadcast_if_small
 from tapline.operators.quality import column_profile as profile_columns
 from tapline.operators.quality import key_violations, length_violations, union_all
 from tapline.operators.summaries import successful
@@ -70,7 +69,7 @@ def unattributed_taps(spark: SparkSession, sources: str) -> DataFrame:
     per_location = _lookups(src).join(codes, "code", "left").groupBy("sumber", "lokasi_var").agg(
         F.max(F.coalesce(F.col("known"), F.lit(False))).alias("any_route")
     )
-    flagged = taps.join(broadcast_if_small(per_location), ["sumber", "lokasi_var"], "left")
+    flagged = taps.join(per_location, ["sumber", "lokasi_var"], "left")
     reason = (
         F.when(F.col("lokasi_var").isNull(), F.lit("null_location"))
         .when(F.col("any_route").isNull(), F.lit("no_lookup_row"))
@@ -154,9 +153,9 @@ def shelter_name_near_matches(spark: SparkSession, sources: str) -> DataFrame:
     names = src.shelter_taps.where(F.col("shelter_name_var").isNotNull()).groupBy("shelter_name_var").agg(
         F.count(F.lit(1)).alias("taps")
     )
-    unmatched = names.join(broadcast_if_small(listed), "shelter_name_var", "left_anti")
+    unmatched = names.join(listed, "shelter_name_var", "left_anti")
     folded = listed.select(F.col("shelter_name_var").alias("matched_name"), fold_spaces("shelter_name_var").alias("f"))
-    near = unmatched.withColumn("f", fold_spaces("shelter_name_var")).join(broadcast_if_small(folded), "f")
+    near = unmatched.withColumn("f", fold_spaces("shelter_name_var")).join(folded, "f")
     return near.groupBy("shelter_name_var").agg(F.min("matched_name").alias("matched_name"), F.first("taps").alias("taps"))
 
 
@@ -166,9 +165,9 @@ def body_number_near_matches(spark: SparkSession, sources: str) -> DataFrame:
     numbers = src.bus_taps.where(F.col("no_body_var").isNotNull()).groupBy("no_body_var").agg(
         F.count(F.lit(1)).alias("taps")
     )
-    unmatched = numbers.join(broadcast_if_small(roster), numbers["no_body_var"] == roster["bus_body_no"], "left_anti")
+    unmatched = numbers.join(roster, numbers["no_body_var"] == roster["bus_body_no"], "left_anti")
     keyed = roster.select(F.col("bus_body_no").alias("matched_body_no"), F.upper("bus_body_no").alias("k"))
-    near = unmatched.withColumn("k", F.upper(trim_key("no_body_var"))).join(broadcast_if_small(keyed), "k")
+    near = unmatched.withColumn("k", F.upper(trim_key("no_body_var"))).join(keyed, "k")
     return near.groupBy("no_body_var").agg(F.min("matched_body_no").alias("matched_body_no"), F.first("taps").alias("taps"))
 
 

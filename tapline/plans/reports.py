@@ -15,7 +15,7 @@ from tapline.operators.summaries import successful, summarize
 from tapline.plans import sqltext
 from tapline.plans.cleaning import clean_feeds
 from tapline.plans.runs import DAILY_RUN
-from tapline.plans.summaries import _bridge, by_route
+from tapline.plans.summaries import _lookups, by_route
 from tapline.sources.tables import Sources
 
 
@@ -26,7 +26,7 @@ def successful_taps(spark: SparkSession, sources: str) -> DataFrame:
 
 def route_summary(spark: SparkSession, sources: str) -> DataFrame:
     src = Sources(spark, sources)
-    return by_route(successful(clean_feeds(src.bus_taps, src.shelter_taps, DAILY_RUN)), _bridge(src))
+    return by_route(successful(clean_feeds(src.bus_taps, src.shelter_taps, DAILY_RUN)), _lookups(src))
 
 
 def daily_totals(spark: SparkSession, sources: str) -> DataFrame:
@@ -167,7 +167,7 @@ def approx_distinct_cards_by_route(spark: SparkSession, sources: str) -> DataFra
     taps = successful(clean_feeds(src.bus_taps, src.shelter_taps, DAILY_RUN)).where(
         F.col("card_number_var").isNotNull()
     )
-    combos = attribute(taps, _bridge(src))
+    combos = attribute(taps, _lookups(src))
     return combos.groupBy("route_code", "route_name").agg(
         F.approx_count_distinct("card_number_var", rsd=0.01).cast("double").alias("distinct_cards")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline import schemas
-from tapline.operators.attribution import attribute, route_bridge
+from tapline.operators.attribution import RouteLookups, attribute, route_lookups
 from tapline.operators.conform import stamp_lineage
 from tapline.operators.summaries import successful, summarize
 from tapline.plans import sqltext
@@ -20,14 +20,14 @@ def _successful_batch(src: Sources) -> DataFrame:
     return successful(clean_feeds(src.bus_taps, src.shelter_taps, DAILY_RUN))
 
 
-def _bridge(src: Sources, dated: bool = False) -> DataFrame:
-    return route_bridge(clean_roster(src.bus_roster), clean_shelters(src.shelter_corridors),
+def _lookups(src: Sources, dated: bool = False) -> RouteLookups:
+    return route_lookups(clean_roster(src.bus_roster), clean_shelters(src.shelter_corridors),
                         clean_routes(src.routes), dated=dated)
 
 
-def by_route(taps: DataFrame, bridge: DataFrame, dated: bool = False) -> DataFrame:
-    """Route summary of successful taps through a bridge (see ``route_bridge``)."""
-    return summarize(attribute(taps, bridge, dated=dated), schemas.ROUTE_GROUP)
+def by_route(taps: DataFrame, lookups: RouteLookups) -> DataFrame:
+    """Route summary of successful taps attributed through ``lookups``."""
+    return summarize(attribute(taps, lookups), schemas.ROUTE_GROUP)
 
 
 def summary_by_card_type(spark: SparkSession, sources: str) -> DataFrame:
@@ -45,23 +45,23 @@ def summary_by_fare(spark: SparkSession, sources: str) -> DataFrame:
 def summary_bus_routes(spark: SparkSession, sources: str) -> DataFrame:
     src = Sources(spark, sources)
     taps = _successful_batch(src).where(F.col("sumber") == "BUS")
-    return by_route(taps, _bridge(src).where(F.col("sumber") == "BUS"))
+    return by_route(taps, _lookups(src).only("BUS"))
 
 
 def summary_shelter_routes(spark: SparkSession, sources: str) -> DataFrame:
     src = Sources(spark, sources)
     taps = _successful_batch(src).where(F.col("sumber") == "HALTE")
-    return by_route(taps, _bridge(src).where(F.col("sumber") == "HALTE"))
+    return by_route(taps, _lookups(src).only("HALTE"))
 
 
 def summary_by_route(spark: SparkSession, sources: str) -> DataFrame:
     """Bus and shelter attributions added together, in one join and one aggregation.
 
     Adding the two partial summaries group by group equals attributing every
-    successful tap through the combined bridge and aggregating once.
+    successful tap through the combined lookups and aggregating once.
     """
     src = Sources(spark, sources)
-    out = by_route(_successful_batch(src), _bridge(src))
+    out = by_route(_successful_batch(src), _lookups(src))
     return stamp_lineage(out, DAILY_RUN.run_id, DAILY_RUN.loaded_at)
 
 
@@ -69,7 +69,7 @@ def roster_dated_attribution(spark: SparkSession, sources: str) -> DataFrame:
     """Bus route summary that uses only the roster rows of the tap's own day."""
     src = Sources(spark, sources)
     taps = _successful_batch(src).where(F.col("sumber") == "BUS")
-    return by_route(taps, _bridge(src, dated=True), dated=True)
+    return by_route(taps, _lookups(src, dated=True))
 
 
 _SUCCESS = sqltext.successful_sql(sqltext.CLEAN_BATCH)

@@ -9,7 +9,7 @@ from tapline import schemas
 from tapline.plans import sqltext
 from tapline.plans import summaries as summary_jobs
 from tapline.operators.summaries import successful, summarize
-from tapline.operators.attribution import attribute, route_bridge
+from tapline.operators.attribution import attribute, route_lookups
 from tapline.plans.dimensions import clean_roster, clean_routes, clean_shelters
 from tapline.session import fresh_folder
 from tapline.sources.tables import Sources
@@ -40,12 +40,12 @@ def card_type_state(spark: SparkSession, root: str) -> SummaryState:
 
 
 def route_state(spark: SparkSession, root: str, sources: str) -> SummaryState:
-    """Route summary through lookups fixed for the stream's lifetime (broadcast after a size check)."""
+    """Route summary through lookups fixed for the stream's lifetime."""
     src = Sources(spark, sources)
-    bridge = route_bridge(clean_roster(src.bus_roster), clean_shelters(src.shelter_corridors), clean_routes(src.routes))
+    lookups = route_lookups(clean_roster(src.bus_roster), clean_shelters(src.shelter_corridors), clean_routes(src.routes))
 
     def compute(taps: DataFrame) -> DataFrame:
-        return summarize(attribute(successful(taps), bridge), schemas.ROUTE_GROUP)
+        return summarize(attribute(successful(taps), lookups), schemas.ROUTE_GROUP)
 
     return SummaryState(StateTable(spark, f"{root}/by_route", BY_ROUTE_STREAM), compute, schemas.ROUTE_GROUP)
 
