@@ -373,3 +373,23 @@ EXPORT_REPORTS_SQL = " UNION ALL ".join([
     _report_sql("by_route", "route", [("route_code", "text"), ("route_name", "text")], "route_code"),
     _report_sql("by_fare", "fare", [("fare_int", "int")], "fare_int"),
 ])
+
+
+def _card_fare_sql(silver: str, days: str) -> str:
+    succ = f"SELECT * FROM ({sqltext.successful_sql(silver)}) s WHERE EXISTS (SELECT 1 FROM ({days}) d WHERE d.tanggal IS NOT DISTINCT FROM s.tanggal)"
+    stamp = f"{sqltext.RUN_ID} AS etl_run_id, {sqltext.LOADED_AT} AS etl_loaded_at"
+    measures = "count(*) AS jumlah_pelanggan, CAST(sum(fare_int) AS BIGINT) AS total_amount"
+    return f"""
+SELECT 'card_type' AS summary, tanggal, card_type_var, CAST(NULL AS INTEGER) AS fare_int, gate_in_boo, {measures}, {stamp}
+FROM ({succ}) GROUP BY tanggal, card_type_var, gate_in_boo
+UNION ALL
+SELECT 'fare', tanggal, NULL, fare_int, gate_in_boo, {measures}, {stamp}
+FROM ({succ}) GROUP BY tanggal, fare_int, gate_in_boo
+"""
+
+
+_TOUCHED_DAYS = f"""
+SELECT DISTINCT a.tanggal FROM ({BUILD_SILVER_SQL}) a LEFT JOIN clean_taps_prior p ON p.uuid = a.uuid
+WHERE p.uuid IS NULL OR a.is_pelanggan IS DISTINCT FROM p.is_pelanggan
+"""
+TOUCHED_DATES_RECOMPUTE_SQL = _card_fare_sql(BUILD_SILVER_SQL, _TOUCHED_DAYS)

@@ -119,3 +119,30 @@ def late_tap_update(spark: SparkSession, sources: str) -> DataFrame:
     )
     return joined.where(changed).select("tanggal", "card_type_var", "gate_in_boo", "taps_before", "amount_before",
                                         "jumlah_pelanggan", "total_amount", "etl_run_id")
+
+
+def _late_tap_update_sql() -> str:
+    from tapline.plans import loads, sqltext
+
+    def stamp(run: RunStamp) -> tuple[str, str]:
+        return f"'{run.run_id}'", f"TIMESTAMP '{run.loaded_at:%Y-%m-%d %H:%M:%S}'"
+
+    early = sqltext.RAW_FEEDS.replace("FROM bus_taps", "FROM bus_taps WHERE insert_on_dtm < TIMESTAMP '2025-07-24 00:00:00'").replace(
+        "FROM shelter_taps", "FROM shelter_taps WHERE insert_on_dtm < TIMESTAMP '2025-07-24 00:00:00'")
+    silver_a = sqltext.clean_sql(early, *stamp(RUN_A))
+    gold_a = loads.gold_sql(silver_a, *stamp(RUN_A))
+    silver_b = loads.merge_silver_sql(silver_a, sqltext.clean_sql(sqltext.RAW_FEEDS, *stamp(RUN_B)))
+    gold_b = loads.merge_gold_sql(gold_a, loads.gold_sql(silver_b, *stamp(RUN_B)))
+    return f"""
+SELECT b.tanggal, b.card_type_var, b.gate_in_boo, a.jumlah_pelanggan AS taps_before, a.total_amount AS amount_before,
+       b.jumlah_pelanggan, b.total_amount, b.etl_run_id
+FROM (SELECT * FROM ({gold_b}) WHERE summary = 'card_type' AND tanggal < DATE '2025-07-24') b
+LEFT JOIN (SELECT * FROM ({gold_a}) WHERE summary = 'card_type') a
+  ON a.tanggal IS NOT DISTINCT FROM b.tanggal AND a.card_type_var IS NOT DISTINCT FROM b.card_type_var
+ AND a.gate_in_boo IS NOT DISTINCT FROM b.gate_in_boo
+WHERE a.summary IS NULL OR a.jumlah_pelanggan IS DISTINCT FROM b.jumlah_pelanggan
+   OR a.total_amount IS DISTINCT FROM b.total_amount
+"""
+
+
+LATE_TAP_UPDATE_SQL = _late_tap_update_sql()

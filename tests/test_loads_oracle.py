@@ -20,6 +20,7 @@ CASES = [
     (loads.preview_limit, loads.PREVIEW_LIMIT_SQL),
     (loads.stage_row_counts, loads.STAGE_ROW_COUNTS_SQL),
     (loads.export_reports, loads.EXPORT_REPORTS_SQL),
+    (loads.touched_dates_recompute, loads.TOUCHED_DATES_RECOMPUTE_SQL),
 ]
 
 

@@ -10,7 +10,7 @@ from tapline.operators.dedup import first_inserted, keep_first
 from tapline.plans import replay
 from tapline.plans.cleaning import stack_feeds, standardize
 from tapline.sources.tables import Sources
-from tests.oracle import normalized
+from tests.oracle import assert_same_rows, normalized
 
 
 def closed_form(spark, folder):
@@ -39,3 +39,7 @@ def test_replay_equals_closed_form(spark, small_dir):
 def test_visible_at():
     assert replay.next_midnight(dt.date(2025, 7, 31)) == dt.datetime(2025, 8, 1)
     assert len(replay.run_days()) == 37
+
+
+def test_late_tap_update_matches_reference_sql(spark, small_dir):
+    assert_same_rows(replay.late_tap_update(spark, small_dir), replay.LATE_TAP_UPDATE_SQL, small_dir)
