@@ -32,14 +32,37 @@ COMMIT_FILE = "_COMMITTED.json"
 
 
 class StateTable:
-    """A stored table written as a sequence of immutable, committed states."""
+    """A stored table written as a sequence of immutable, committed states.
+
+    With ``bucket_key`` each state is a Parquet table bucketed and sorted on
+    that key, declared in the session catalog. Joins and groupings on the key
+    (the next merge, the key check) then read the state already co-partitioned
+    and only shuffle the other side. The bucket count is the session's
+    shuffle partition count at write time and is kept in the commit file.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 partition_by: list[str] | None = None):
+                 partition_by: list[str] | None = None, bucket_key: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by or []
+        self.bucket_key = bucket_key
+        self._pending_buckets: dict[str, int] = {}
+
+    def _table(self, state: str) -> str:
+        return "tapline_state_" + hashlib.sha1(f"{self.path}/{state}".encode()).hexdigest()[:16]
+
+    def _declare(self, state: str, buckets: int) -> str:
+        """Declare a bucketed state in this session's catalog (idempotent)."""
+        name = self._table(state)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        key = self.bucket_key
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) "
+            f"SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION {_sql_text(f'{self.path}/{state}/data')}"
+        )
+        return name
 
     def _states(self) -> list[str]:
         return [name for name in fs.list_dirs(self.spark, self.path) if name.isdigit()]
@@ -59,6 +82,9 @@ class StateTable:
         state = state or self.current()
         if state is None:
             return empty(self.spark, self.schema)
+        if self.bucket_key:
+            buckets = self._pending_buckets.get(state) or self.commit_record(state)["buckets"]
+            return self.spark.table(self._declare(state, buckets)).select(*self.schema.fieldNames())
         df = self.spark.read.schema(self.schema).parquet(f"{self.path}/{state}/data")
         return df.select(*self.schema.fieldNames())
 
@@ -99,11 +125,18 @@ class StateTable:
         writer = observed.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(data)
+        buckets = None
+        if self.bucket_key:
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            self._pending_buckets[state] = buckets
+            writer.bucketBy(buckets, self.bucket_key).sortBy(self.bucket_key).option("path", data).saveAsTable(
+                self._table(state))
+        else:
+            writer.parquet(data)
         if validate is not None:
             validate(self.read(state))
         count = int(rows.get["n"])
-        record = {"state": state, "etl_run_id": run_id, "row_count": count,
+        record = {"state": state, "etl_run_id": run_id, "row_count": count, "buckets": buckets,
                   "etl_loaded_at": loaded_at.isoformat(sep=" ") if loaded_at else None}
         fs.write_text(self.spark, f"{self.path}/{state}/{COMMIT_FILE}", json.dumps(record))
         return count
@@ -155,6 +188,6 @@ class Warehouse:
         self.routes = StateTable(spark, f"{self.root}/routes", schemas.ROUTES)
         self.shelters = StateTable(spark, f"{self.root}/shelter_corridors", schemas.SHELTER_CORRIDORS)
         self.roster = StateTable(spark, f"{self.root}/bus_roster", schemas.BUS_ROSTER)
-        self.silver = StateTable(spark, f"{self.root}/clean_taps", schemas.SILVER)
+        self.silver = StateTable(spark, f"{self.root}/clean_taps", schemas.SILVER, bucket_key="uuid")
         self.gold = StateTable(spark, f"{self.root}/summaries", schemas.GOLD, partition_by=["summary"])
         self.reports = f"{self.root}/reports"

@@ -131,3 +131,20 @@ def test_plans_prune_and_stay_in_the_jvm(spark, small_dir):
     scan = wh.raw.run("r1")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(etl_run_id" in scan and "= r1)]" in scan
     assert wh.raw.run("r1").where(F.col("sumber") == "BUS").count() == src.bus_taps.count()
+
+
+def test_merge_shuffles_only_the_batch(spark, small_dir):
+    from tapline.operators.merge import upsert
+    from tapline.plans import loads
+    from tapline.plans.cleaning import clean_taps
+    src = loads.Sources(spark, small_dir)
+    wh = loads.new_warehouse(spark, "merge-plan")
+    loads.adopt_prior_state(wh, src, with_gold=False)
+    daily.build_bronze(wh, src.bus_taps, src.shelter_taps, R1)
+    merged = upsert(wh.silver.read(), clean_taps(wh.raw.run("r1"), R1), schemas.SILVER_KEY, schemas.SILVER_UPDATABLE)
+    merged.write.format("noop").mode("overwrite").save()
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+    check = wh.silver.read().groupBy("uuid").count()
+    check.write.format("noop").mode("overwrite").save()
+    assert "Exchange" not in check._jdf.queryExecution().executedPlan().toString()
