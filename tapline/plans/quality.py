@@ -62,14 +62,22 @@ def _lookups(src: Sources) -> DataFrame:
 
 
 def unattributed_taps(spark: SparkSession, sources: str) -> DataFrame:
-    """Successful taps the route summary drops, by day, feed and reason."""
+    """Successful taps the route summary drops, by day, feed and reason.
+
+    Taps are first aggregated per day, feed and location, so the join to the
+    per-location lookup flags sees one row per location and day, however many
+    taps the busiest shelter has.
+    """
     src = Sources(spark, sources)
     taps = successful(clean_feeds(src.bus_taps, src.shelter_taps, DAILY_RUN))
+    cells = taps.groupBy("tanggal", "sumber", "lokasi_var").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("fare_int").cast("bigint").alias("amount")
+    )
     codes = clean_routes(src.routes).select(F.col("route_code").alias("code"), F.lit(True).alias("known")).distinct()
     per_location = _lookups(src).join(codes, "code", "left").groupBy("sumber", "lokasi_var").agg(
         F.max(F.coalesce(F.col("known"), F.lit(False))).alias("any_route")
     )
-    flagged = taps.join(per_location, ["sumber", "lokasi_var"], "left")
+    flagged = cells.join(per_location, ["sumber", "lokasi_var"], "left")
     reason = (
         F.when(F.col("lokasi_var").isNull(), F.lit("null_location"))
         .when(F.col("any_route").isNull(), F.lit("no_lookup_row"))
@@ -77,7 +85,7 @@ def unattributed_taps(spark: SparkSession, sources: str) -> DataFrame:
     )
     return flagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).groupBy(
         "tanggal", "sumber", "reason"
-    ).agg(F.count(F.lit(1)).alias("taps"), F.sum("fare_int").cast("bigint").alias("total_amount"))
+    ).agg(F.sum("n").cast("bigint").alias("taps"), F.sum("amount").cast("bigint").alias("total_amount"))
 
 
 def roster_fanout(spark: SparkSession, sources: str) -> DataFrame:
