@@ -55,7 +55,7 @@ class KeptTaps:
 
     def __init__(self, spark: SparkSession, root: str, summaries: Sequence[SummaryState] = ()):
         self.spark = spark
-        self.kept = StateTable(spark, f"{root}/kept", RAW_STREAM)
+        self.kept = StateTable(spark, f"{root}/kept", RAW_STREAM, bucket_key="uuid")
         self.summaries = list(summaries)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
