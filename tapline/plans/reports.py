@@ -270,3 +270,56 @@ SELECT a.tanggal, a.card_type_var, a.taps, CAST(coalesce(p.taps, 0) AS BIGINT) A
        CAST(a.taps - coalesce(p.taps, 0) AS BIGINT) AS change
 FROM d a LEFT JOIN d p ON p.tanggal = a.tanggal - INTERVAL 1 DAY AND p.card_type_var IS NOT DISTINCT FROM a.card_type_var
 """
+
+
+# ---------------------------------------------------------------- further reports
+
+def free_service_daily(spark: SparkSession, sources: str) -> DataFrame:
+    """Per day and feed: successful taps, free-service taps, their share and their fares."""
+    taps = successful_taps(spark, sources)
+    out = taps.groupBy("tanggal", "sumber").agg(
+        F.count(F.lit(1)).alias("taps"),
+        F.count_if(F.col("free_service_boo")).alias("free_taps"),
+        F.sum(F.when(F.col("free_service_boo"), F.col("fare_int"))).cast("bigint").alias("free_amount"),
+    )
+    return out.withColumn("free_share", (F.col("free_taps") / F.col("taps")).cast("double"))
+
+
+def low_balance_cards(spark: SparkSession, sources: str) -> DataFrame:
+    """Per day, cards whose last successful tap left less than the lowest non-zero fare of the day.
+
+    The last tap per card and day is found with ``max_by`` (partially
+    aggregated, so a heavy card is combined map-side); ties on the tap time
+    take the lower balance.
+    """
+    taps = successful_taps(spark, sources).where(
+        F.col("card_number_var").isNotNull() & F.col("tanggal").isNotNull()
+        & F.col("waktu_transaksi").isNotNull() & F.col("balance_after_int").isNotNull()
+    )
+    last = taps.groupBy("tanggal", "card_number_var").agg(
+        F.max_by("balance_after_int", F.struct(F.col("waktu_transaksi"), -F.col("balance_after_int"))).alias("balance")
+    )
+    floor = taps.where(F.col("fare_int") > 0).groupBy("tanggal").agg(F.min("fare_int").alias("lowest_fare"))
+    flagged = last.join(floor, "tanggal").where(F.col("balance") < F.col("lowest_fare"))
+    return flagged.groupBy("tanggal", "lowest_fare").agg(
+        F.count(F.lit(1)).alias("cards"), F.min("balance").alias("min_balance")
+    )
+
+
+FREE_SERVICE_DAILY_SQL = f"""
+SELECT tanggal, sumber, count(*) AS taps, count(*) FILTER (WHERE free_service_boo) AS free_taps,
+       CAST(sum(CASE WHEN free_service_boo THEN fare_int END) AS BIGINT) AS free_amount,
+       (count(*) FILTER (WHERE free_service_boo)) / count(*) AS free_share
+FROM ({_S}) GROUP BY tanggal, sumber
+"""
+LOW_BALANCE_CARDS_SQL = f"""
+WITH t AS (SELECT * FROM ({_S}) WHERE card_number_var IS NOT NULL AND tanggal IS NOT NULL
+             AND waktu_transaksi IS NOT NULL AND balance_after_int IS NOT NULL),
+last AS (SELECT tanggal, card_number_var, balance_after_int AS balance FROM (
+  SELECT *, row_number() OVER (PARTITION BY tanggal, card_number_var ORDER BY waktu_transaksi DESC, balance_after_int ASC) AS rn FROM t)
+  WHERE rn = 1),
+low AS (SELECT tanggal, min(fare_int) AS lowest_fare FROM t WHERE fare_int > 0 GROUP BY tanggal)
+SELECT l.tanggal, w.lowest_fare, count(*) AS cards, min(l.balance) AS min_balance
+FROM last l JOIN low w ON w.tanggal = l.tanggal WHERE l.balance < w.lowest_fare
+GROUP BY l.tanggal, w.lowest_fare
+"""

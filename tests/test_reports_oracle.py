@@ -17,6 +17,8 @@ CASES = [
     (reports.direction_balance_by_shelter, reports.DIRECTION_BALANCE_BY_SHELTER_SQL),
     (reports.rolling_7day_ridership, reports.ROLLING_7DAY_RIDERSHIP_SQL),
     (reports.card_type_day_over_day, reports.CARD_TYPE_DAY_OVER_DAY_SQL),
+    (reports.free_service_daily, reports.FREE_SERVICE_DAILY_SQL),
+    (reports.low_balance_cards, reports.LOW_BALANCE_CARDS_SQL),
 ]
 
 
