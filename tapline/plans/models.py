@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapline.operators.summaries import successful
 from tapline.plans.cleaning import clean_feeds, stack_feeds
-from tapline.plans.reports import _route_days
+from tapline.plans.reports import route_days
 from tapline.plans.runs import DAILY_RUN
 from tapline.sources.tables import Sources
 
@@ -87,7 +87,7 @@ def ridership_forecast(spark: SparkSession, sources: str, horizon: int = 7, hist
     Seasonal average: the mean of the route's taps on the same weekday over
     the last ``history_weeks`` weeks, days without taps counting as zero.
     """
-    days = _route_days(spark, sources).where(F.col("tanggal").isNotNull())
+    days = route_days(spark, sources).where(F.col("tanggal").isNotNull())
     last: dt.date | None = days.agg(F.max("tanggal")).first()[0]
     if last is None:
         return spark.createDataFrame([], "route_code string, route_name string, tanggal date, forecast_taps double")

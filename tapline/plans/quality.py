@@ -51,7 +51,7 @@ def late_tap_report(spark: SparkSession, sources: str) -> DataFrame:
     )
 
 
-def _lookups(src: Sources) -> DataFrame:
+def location_rows(src: Sources) -> DataFrame:
     """(sumber, lokasi_var, code) for every roster and shelter row."""
     roster = clean_roster(src.bus_roster).select(F.lit("BUS").alias("sumber"), F.col("bus_body_no").alias("lokasi_var"),
                                                  F.col("rute_realisasi").alias("code"))
@@ -74,7 +74,7 @@ def unattributed_taps(spark: SparkSession, sources: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("fare_int").cast("bigint").alias("amount")
     )
     codes = clean_routes(src.routes).select(F.col("route_code").alias("code"), F.lit(True).alias("known")).distinct()
-    per_location = _lookups(src).join(codes, "code", "left").groupBy("sumber", "lokasi_var").agg(
+    per_location = location_rows(src).join(codes, "code", "left").groupBy("sumber", "lokasi_var").agg(
         F.max(F.coalesce(F.col("known"), F.lit(False))).alias("any_route")
     )
     flagged = cells.join(per_location, ["sumber", "lokasi_var"], "left")

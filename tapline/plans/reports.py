@@ -15,7 +15,7 @@ from tapline.operators.summaries import successful, summarize
 from tapline.plans import sqltext
 from tapline.plans.cleaning import clean_feeds
 from tapline.plans.runs import DAILY_RUN
-from tapline.plans.summaries import _lookups, by_route
+from tapline.plans.summaries import batch_lookups, by_route
 from tapline.sources.tables import Sources
 
 
@@ -26,7 +26,7 @@ def successful_taps(spark: SparkSession, sources: str) -> DataFrame:
 
 def route_summary(spark: SparkSession, sources: str) -> DataFrame:
     src = Sources(spark, sources)
-    return by_route(successful(clean_feeds(src.bus_taps, src.shelter_taps, DAILY_RUN)), _lookups(src))
+    return by_route(successful(clean_feeds(src.bus_taps, src.shelter_taps, DAILY_RUN)), batch_lookups(src))
 
 
 def daily_totals(spark: SparkSession, sources: str) -> DataFrame:
@@ -86,7 +86,7 @@ def top_routes_by_revenue(spark: SparkSession, sources: str) -> DataFrame:
     return ranked.select("rank", "route_code", "route_name", "taps", "total_amount")
 
 
-def _route_days(spark: SparkSession, sources: str) -> DataFrame:
+def route_days(spark: SparkSession, sources: str) -> DataFrame:
     return route_summary(spark, sources).groupBy("tanggal", "route_code", "route_name").agg(
         F.sum("jumlah_pelanggan").cast("bigint").alias("taps"),
         F.sum("total_amount").cast("bigint").alias("total_amount"),
@@ -94,7 +94,7 @@ def _route_days(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def route_daily_share(spark: SparkSession, sources: str) -> DataFrame:
-    days = _route_days(spark, sources)
+    days = route_days(spark, sources)
     day_taps = F.sum("taps").over(Window.partitionBy("tanggal")).cast("bigint")
     return days.select("tanggal", "route_code", "route_name", "taps", day_taps.alias("day_taps")).withColumn(
         "share", (F.col("taps") / F.col("day_taps")).cast("double")
@@ -123,7 +123,7 @@ def direction_balance_by_shelter(spark: SparkSession, sources: str) -> DataFrame
 
 def rolling_7day_ridership(spark: SparkSession, sources: str) -> DataFrame:
     """Trailing seven calendar days per route, as a range window over the day number."""
-    days = _route_days(spark, sources).where(F.col("tanggal").isNotNull())
+    days = route_days(spark, sources).where(F.col("tanggal").isNotNull())
     week = (Window.partitionBy("route_code", "route_name").orderBy(F.unix_date("tanggal"))
             .rangeBetween(-6, 0))
     return days.select(
@@ -167,7 +167,7 @@ def approx_distinct_cards_by_route(spark: SparkSession, sources: str) -> DataFra
     taps = successful(clean_feeds(src.bus_taps, src.shelter_taps, DAILY_RUN)).where(
         F.col("card_number_var").isNotNull()
     )
-    combos = attribute(taps, _lookups(src))
+    combos = attribute(taps, batch_lookups(src))
     return combos.groupBy("route_code", "route_name").agg(
         F.approx_count_distinct("card_number_var", rsd=0.01).cast("double").alias("distinct_cards")
     )

@@ -16,11 +16,11 @@ from tapline.plans.runs import DAILY_RUN
 from tapline.sources.tables import Sources
 
 
-def _successful_batch(src: Sources) -> DataFrame:
+def successful_batch(src: Sources) -> DataFrame:
     return successful(clean_feeds(src.bus_taps, src.shelter_taps, DAILY_RUN))
 
 
-def _lookups(src: Sources, dated: bool = False) -> RouteLookups:
+def batch_lookups(src: Sources, dated: bool = False) -> RouteLookups:
     return route_lookups(clean_roster(src.bus_roster), clean_shelters(src.shelter_corridors),
                         clean_routes(src.routes), dated=dated)
 
@@ -31,27 +31,27 @@ def by_route(taps: DataFrame, lookups: RouteLookups) -> DataFrame:
 
 
 def summary_by_card_type(spark: SparkSession, sources: str) -> DataFrame:
-    taps = _successful_batch(Sources(spark, sources))
+    taps = successful_batch(Sources(spark, sources))
     out = summarize(taps, schemas.CARD_TYPE_KEY)
     return stamp_lineage(out, DAILY_RUN.run_id, DAILY_RUN.loaded_at)
 
 
 def summary_by_fare(spark: SparkSession, sources: str) -> DataFrame:
-    taps = _successful_batch(Sources(spark, sources))
+    taps = successful_batch(Sources(spark, sources))
     out = summarize(taps, schemas.FARE_KEY)
     return stamp_lineage(out, DAILY_RUN.run_id, DAILY_RUN.loaded_at)
 
 
 def summary_bus_routes(spark: SparkSession, sources: str) -> DataFrame:
     src = Sources(spark, sources)
-    taps = _successful_batch(src).where(F.col("sumber") == "BUS")
-    return by_route(taps, _lookups(src).only("BUS"))
+    taps = successful_batch(src).where(F.col("sumber") == "BUS")
+    return by_route(taps, batch_lookups(src).only("BUS"))
 
 
 def summary_shelter_routes(spark: SparkSession, sources: str) -> DataFrame:
     src = Sources(spark, sources)
-    taps = _successful_batch(src).where(F.col("sumber") == "HALTE")
-    return by_route(taps, _lookups(src).only("HALTE"))
+    taps = successful_batch(src).where(F.col("sumber") == "HALTE")
+    return by_route(taps, batch_lookups(src).only("HALTE"))
 
 
 def summary_by_route(spark: SparkSession, sources: str) -> DataFrame:
@@ -61,15 +61,15 @@ def summary_by_route(spark: SparkSession, sources: str) -> DataFrame:
     successful tap through the combined lookups and aggregating once.
     """
     src = Sources(spark, sources)
-    out = by_route(_successful_batch(src), _lookups(src))
+    out = by_route(successful_batch(src), batch_lookups(src))
     return stamp_lineage(out, DAILY_RUN.run_id, DAILY_RUN.loaded_at)
 
 
 def roster_dated_attribution(spark: SparkSession, sources: str) -> DataFrame:
     """Bus route summary that uses only the roster rows of the tap's own day."""
     src = Sources(spark, sources)
-    taps = _successful_batch(src).where(F.col("sumber") == "BUS")
-    return by_route(taps, _lookups(src, dated=True))
+    taps = successful_batch(src).where(F.col("sumber") == "BUS")
+    return by_route(taps, batch_lookups(src, dated=True))
 
 
 _SUCCESS = sqltext.successful_sql(sqltext.CLEAN_BATCH)

@@ -95,6 +95,19 @@ class StateTable:
             return None
         return json.loads(fs.read_text(self.spark, f"{self.path}/{state}/{COMMIT_FILE}"))
 
+    def retirable(self, keep: int = 2) -> list[str]:
+        """Folders of states older than the newest ``keep`` committed ones.
+
+        Nothing here deletes them: removing old states is left to whoever
+        owns the storage (a retention job or a lifecycle rule), since a run
+        may still be reading one of them.
+        """
+        committed = [n for n in self._states() if fs.exists(self.spark, f"{self.path}/{n}/{COMMIT_FILE}")]
+        if len(committed) <= keep:
+            return []
+        oldest_kept = committed[-keep]
+        return [f"{self.path}/{n}" for n in self._states() if n < oldest_kept]
+
     def committed_before(self, state: str) -> str | None:
         """The newest committed state older than ``state``."""
         for name in reversed(self._states()):

@@ -148,3 +148,12 @@ def test_merge_shuffles_only_the_batch(spark, small_dir):
     check = wh.silver.read().groupBy("uuid").count()
     check.write.format("noop").mode("overwrite").save()
     assert "Exchange" not in check._jdf.queryExecution().executedPlan().toString()
+
+
+def test_retirable_states_keep_the_newest(spark):
+    from tapline.sources.warehouse import StateTable
+    table = StateTable(spark, fresh_folder(spark, "retire") + "/t", schemas.ROUTES)
+    for i in range(4):
+        table.write(spark.createDataFrame([(str(i), "x")], schemas.ROUTES))
+    assert [p.rsplit("/", 1)[1] for p in table.retirable(keep=2)] == ["00000001", "00000002"]
+    assert table.read().collect()[0]["route_code"] == "3"
