@@ -157,3 +157,19 @@ def test_retirable_states_keep_the_newest(spark):
         table.write(spark.createDataFrame([(str(i), "x")], schemas.ROUTES))
     assert [p.rsplit("/", 1)[1] for p in table.retirable(keep=2)] == ["00000001", "00000002"]
     assert table.read().collect()[0]["route_code"] == "3"
+
+
+def test_route_code_with_two_names_rejects_all_summaries(spark):
+    feeds = _feeds(spark, [_tap("t1", "BRT53_A", 2000, "S", (8, 0))], [])
+    # Made-up route list: code 1 appears with two different names.
+    feeds.routes = spark.createDataFrame([("1", "Blok M - Kota"), ("1", "Blok M - Kota Tua")], schemas.ROUTES)
+    wh = Warehouse(spark, fresh_folder(spark, "two-names"))
+    with pytest.raises(SummaryRejected):
+        daily.run_daily_load(wh, feeds, R1)
+    assert wh.gold.current() is None
+
+
+def test_gold_fails_on_tables_with_null_keys_on_successful_taps(spark, odd_dir):
+    from tapline.plans import loads
+    with pytest.raises(SummaryRejected):
+        loads.build_gold(spark, odd_dir).count()
