@@ -43,7 +43,11 @@ class SummaryState:
         if self.table.state_of_run(str(batch_id)):
             return
         touched = self.compute(cleaned(changed)).select(*self.keys).distinct()
-        fresh = self.compute(cleaned(after))
+        # Every summary group lies within one day and direction, so only the
+        # kept taps of the touched (day, direction) pairs are recomputed.
+        coords = changed.select("tanggal", "gate_in_boo").distinct()
+        near = after.join(coords, [after[c].eqNullSafe(coords[c]) for c in ("tanggal", "gate_in_boo")], "left_semi")
+        fresh = self.compute(cleaned(near))
         fresh = fresh.join(touched, self._same_key(fresh, touched), "left_semi")
         stored = self.table.read()
         kept = stored.join(touched, self._same_key(stored, touched), "left_anti")
