@@ -32,7 +32,7 @@ def test_dedup_and_summary_survive_restart(spark, small_dir):
     _split(src.bus_taps, f"{root}/split_bus", 3, F.col("uuid"))
     _split(src.shelter_taps, f"{root}/split_shelter", 3, F.col("uuid"))
     state = fresh_folder(spark, "stream-state")
-    sink = KeptTaps(spark, state, [jobs.card_type_state(spark, state)])
+    sink = KeptTaps(spark, state, [jobs.card_type_state(spark, state), jobs.route_state(spark, state, small_dir)])
     for first, last in ((0, 1), (1, 3)):
         _stage(spark, root, first, last)
         stream = tap_stream(spark, f"{root}/bus/*", f"{root}/shelter/*", files_per_trigger=1)
@@ -41,6 +41,8 @@ def test_dedup_and_summary_survive_restart(spark, small_dir):
     assert normalized(sink.result().collect()) == normalized(want.collect())
     card = summaries.summary_by_card_type(spark, small_dir).drop("etl_run_id", "etl_loaded_at")
     assert normalized(sink.summaries[0].table.read().collect()) == normalized(card.collect())
+    route = summaries.summary_by_route(spark, small_dir).drop("etl_run_id", "etl_loaded_at")
+    assert normalized(sink.summaries[1].table.read().collect()) == normalized(route.collect())
 
 
 def test_landing_exactly_once_across_restart(spark, small_dir):
