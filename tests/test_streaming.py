@@ -12,9 +12,9 @@ from tapline.streaming.landing import land_stream, read_landed
 from tests.oracle import normalized
 
 
-def _split(df, folder, parts, key):
-    """Write ``df`` as ``parts`` files under ``folder``, later files holding later keys."""
-    bucket = F.abs(F.xxhash64(key)) % parts
+def _split(df, folder, parts, key, salt=""):
+    """Write ``df`` as ``parts`` files under ``folder``, rows spread by a salted hash of ``key``."""
+    bucket = F.abs(F.xxhash64(F.lit(salt), key)) % parts
     for i in range(parts):
         df.where(bucket == i).coalesce(1).write.mode("overwrite").parquet(f"{folder}/part{i}")
 
@@ -29,8 +29,9 @@ def _stage(spark, root, first, last):
 def test_dedup_and_summary_survive_restart(spark, small_dir):
     src = Sources(spark, small_dir)
     root = fresh_folder(spark, "stream-test")
-    _split(src.bus_taps, f"{root}/split_bus", 3, F.col("uuid"))
-    _split(src.shelter_taps, f"{root}/split_shelter", 3, F.col("uuid"))
+    # Different salts put the two copies of a uuid in different batches, in either order.
+    _split(src.bus_taps, f"{root}/split_bus", 3, F.col("uuid"), salt="bus")
+    _split(src.shelter_taps, f"{root}/split_shelter", 3, F.col("uuid"), salt="shelter")
     state = fresh_folder(spark, "stream-state")
     sink = KeptTaps(spark, state, [jobs.card_type_state(spark, state), jobs.route_state(spark, state, small_dir)])
     for first, last in ((0, 1), (1, 3)):
