@@ -166,10 +166,13 @@ def export_reports(wh: Warehouse) -> dict[str, DataFrame]:
 def run_daily_load(wh: Warehouse, feeds: Feeds, stamp: RunStamp, stop_after: str | None = None) -> RunCounts:
     """Run the stages in order for one run id; safe to repeat with the same id.
 
-    ``stop_after`` ends the run after the named stage. A failing stage raises
-    and later stages do not run, so the stored summaries stay as they were.
+    Stored tables that do not exist yet are first created empty with their
+    declared schemas. ``stop_after`` ends the run after the named stage. A
+    failing stage raises and later stages do not run, so the stored summaries
+    stay as they were.
     """
     counts: dict[str, int] = {}
+    wh.create_missing()
     build_bronze(wh, feeds.bus, feeds.shelter, stamp)
     if stop_after == "bronze":
         return RunCounts(counts)

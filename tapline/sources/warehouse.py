@@ -204,3 +204,15 @@ class Warehouse:
         self.silver = StateTable(spark, f"{self.root}/clean_taps", schemas.SILVER, bucket_key="uuid")
         self.gold = StateTable(spark, f"{self.root}/summaries", schemas.GOLD, partition_by=["summary"])
         self.reports = f"{self.root}/reports"
+
+    def state_tables(self) -> list[StateTable]:
+        return [self.routes, self.shelters, self.roster, self.silver, self.gold]
+
+    def create_missing(self) -> list[str]:
+        """Create every missing stored table as an empty committed state of its declared schema."""
+        created = []
+        for table in self.state_tables():
+            if not table.exists():
+                table.write(empty(self.spark, table.schema))
+                created.append(table.path)
+        return created

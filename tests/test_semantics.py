@@ -118,7 +118,7 @@ def test_null_card_type_rejects_all_summaries(spark):
     wh = Warehouse(spark, fresh_folder(spark, "reject"))
     with pytest.raises(SummaryRejected):
         daily.run_daily_load(wh, _feeds(spark, [bad], []), R1)
-    assert wh.gold.current() is None and wh.silver.current() is not None
+    assert wh.gold.commit_record()["row_count"] == 0 and wh.silver.commit_record()["row_count"] > 0
 
 
 def test_plans_prune_and_stay_in_the_jvm(spark, small_dir):
@@ -166,7 +166,7 @@ def test_route_code_with_two_names_rejects_all_summaries(spark):
     wh = Warehouse(spark, fresh_folder(spark, "two-names"))
     with pytest.raises(SummaryRejected):
         daily.run_daily_load(wh, feeds, R1)
-    assert wh.gold.current() is None
+    assert wh.gold.commit_record()["row_count"] == 0
 
 
 def test_gold_fails_on_tables_with_null_keys_on_successful_taps(spark, odd_dir):
