@@ -7,7 +7,9 @@ carries, readable timestamps and whole-number integers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tapline import schemas
@@ -60,13 +62,24 @@ def parse_lines(text: DataFrame) -> DataFrame:
     return flagged.select(*cols, *raw, reason.alias("reason"))
 
 
+REASONS = ["missing_uuid", "repeated_uuid", "bad_timestamp", "fractional_integer"]
+
+
 def seed_source(target: StateTable, text: DataFrame) -> int:
-    """Replace the target's rows with the parsed lines, or raise and leave it unchanged."""
-    lines = parse_lines(text)
-    bad = lines.where(F.col("reason").isNotNull()).groupBy("reason").count().collect()
-    if bad:
-        raise LoadRejected("lines rejected: " + ", ".join(f"{r['reason']}={r['count']}" for r in bad))
-    return target.write(lines.select(*schemas.BUS_TAPS.fieldNames()))
+    """Replace the target's rows with the parsed lines, or raise and leave it unchanged.
+
+    One pass: bad lines are counted by an observation while the typed rows
+    are written to the next state, which is committed only if there were none.
+    """
+    bad = Observation(f"seed_{uuid.uuid4().hex}")
+    lines = parse_lines(text).observe(bad, *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
+
+    def reject_bad_lines(_written: DataFrame) -> None:
+        found = {r: n for r, n in bad.get.items() if n}
+        if found:
+            raise LoadRejected("lines rejected: " + ", ".join(f"{r}={n}" for r, n in found.items()))
+
+    return target.write(lines.select(*schemas.BUS_TAPS.fieldNames()), validate=reject_bad_lines)
 
 
 def seed_with_quarantine(target: StateTable, quarantine: StateTable, text: DataFrame) -> dict[str, int]:
