@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     stamp = RunStamp.scheduled(args.run_date)
     if args.run_id:
-        stamp = RunStamp(args.run_id, dt.datetime.utcnow().replace(microsecond=0))
+        stamp = RunStamp(args.run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0))
     counts = daily.run_daily_load(Warehouse(spark, args.warehouse), feeds_of(Sources(spark, args.sources)), stamp,
                                   stop_after=args.stop_after)
     print(json.dumps({"run_id": stamp.run_id, **counts.counts}))
