@@ -36,14 +36,15 @@ def cross_feed_duplicates(spark: SparkSession, sources: str) -> DataFrame:
     )
 
 
-def late_tap_report(spark: SparkSession, sources: str) -> DataFrame:
-    """Per tap date and feed: taps, taps inserted a day or more late, and the largest delay."""
-    src = Sources(spark, sources)
-    raw = stack_feeds(src.bus_taps, src.shelter_taps).where(
-        F.col("waktu_transaksi").isNotNull() & F.col("insert_on_dtm").isNotNull()
-    )
+def lateness(raw: DataFrame) -> DataFrame:
+    """Per tap date and feed: rows, rows inserted 24 hours or more after the tap, and the largest delay.
+
+    The delay is whole seconds truncated toward zero, so an insert 1.5 s
+    before the tap counts as -1.
+    """
+    timed = raw.where(F.col("waktu_transaksi").isNotNull() & F.col("insert_on_dtm").isNotNull())
     delay_us = F.timestamp_diff("MICROSECOND", F.col("waktu_transaksi"), F.col("insert_on_dtm"))
-    per_row = raw.select("tanggal", "sumber", delay_us.alias("us"))
+    per_row = timed.select("tanggal", "sumber", delay_us.alias("us"))
     return per_row.groupBy("tanggal", "sumber").agg(
         F.count(F.lit(1)).alias("taps"),
         F.count_if(F.col("us") >= F.lit(86_400_000_000)).alias("late_taps"),
@@ -51,6 +52,12 @@ def late_tap_report(spark: SparkSession, sources: str) -> DataFrame:
     )
 
 
+def late_tap_report(spark: SparkSession, sources: str) -> DataFrame:
+    """How late taps reach the source, per tap date and feed (cross-feed copies count in their feed)."""
+    src = Sources(spark, sources)
+    return lateness(stack_feeds(src.bus_taps, src.shelter_taps))
+
+
 def location_rows(src: Sources) -> DataFrame:
     """(sumber, lokasi_var, code) for every roster and shelter row."""
     roster = clean_roster(src.bus_roster).select(F.lit("BUS").alias("sumber"), F.col("bus_body_no").alias("lokasi_var"),

@@ -173,3 +173,14 @@ def test_gold_fails_on_tables_with_null_keys_on_successful_taps(spark, odd_dir):
     from tapline.plans import loads
     with pytest.raises(SummaryRejected):
         loads.build_gold(spark, odd_dir).count()
+
+
+def test_lateness_truncates_toward_zero_and_counts_a_full_day(spark):
+    from tapline.plans.quality import lateness
+    rows = [("BUS", dt.datetime(2025, 7, 1, 10, 0, 1, 500000), dt.datetime(2025, 7, 1, 10, 0, 0)),
+            ("HALTE", dt.datetime(2025, 7, 1, 10, 0, 0), dt.datetime(2025, 7, 2, 10, 0, 0)),
+            ("HALTE", dt.datetime(2025, 7, 1, 11, 0, 0), None)]
+    raw = spark.createDataFrame(rows, "sumber string, waktu_transaksi timestamp_ntz, insert_on_dtm timestamp_ntz")
+    got = {r["sumber"]: r for r in lateness(raw.withColumn("tanggal", F.to_date("waktu_transaksi"))).collect()}
+    assert (got["BUS"]["taps"], got["BUS"]["late_taps"], got["BUS"]["max_delay_seconds"]) == (1, 0, -1)
+    assert (got["HALTE"]["taps"], got["HALTE"]["late_taps"], got["HALTE"]["max_delay_seconds"]) == (1, 1, 86400)
