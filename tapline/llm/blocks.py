@@ -45,7 +45,7 @@ def deal(docs: DataFrame, id_col: str, text_col: str, rest: bool = False) -> Dat
     return docs.select(*columns)
 
 
-def _slots_of(keys: np.ndarray, slots: int) -> np.ndarray:
+def slots_of(keys: np.ndarray, slots: int) -> np.ndarray:
     """Equal key ranges: sorted keys are also sorted by slot."""
     return ((keys >> np.uint64(32)) * np.uint64(slots)) >> np.uint64(32)
 
@@ -56,7 +56,7 @@ def pack(block: int, keys: np.ndarray, numbers: np.ndarray | None, slots: int, w
     ``wide`` sends all 64 bits of a key. Otherwise the low 32 are sent, which is
     enough for a filter whose hits are checked again.
     """
-    slot = _slots_of(keys, slots)
+    slot = slots_of(keys, slots)
     cut = np.flatnonzero(np.diff(slot)) + 1
     edges = [0, *cut.tolist(), len(keys)] if len(keys) else [0]
     sent = keys if wide else keys.astype(np.uint32)
@@ -128,7 +128,7 @@ class Replies:
     def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.keys):
             return np.zeros(len(keys), bool), np.zeros(len(keys), int)
-        wanted = keys if self.wide else (_slots_of(keys, self.slots) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
+        wanted = keys if self.wide else (slots_of(keys, self.slots) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return self.keys[at] == wanted, at
 

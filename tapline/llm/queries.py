@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm import jaccard, lengths, packing, pagetext, quality, substrings, templates
+from tapline.llm import jaccard, lengths, packing, pagetext, quality, runindex, substrings, templates
 
 
 #: Documents with at least this probability of good quality are accepted.
@@ -85,3 +85,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word n-grams overlap by 85 % or more."""
     found = jaccard.near_duplicate_groups(_table(spark, folder, "documents"), size=4, percent=85)
     return found.withColumnRenamed("id", "doc_id")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes left per document after removing 50-byte strings that an earlier document holds."""
+    found = runindex.remove_repeated_strings(_table(spark, folder, "documents"), length=50)
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
