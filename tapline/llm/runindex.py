@@ -24,6 +24,8 @@ from tapline.llm.words import TextSlice, expand, mix, slices, span_hash, span_su
 ANCHOR = 24
 #: Windows of one stretch; each has a bit in the answer.
 STRETCH = 32
+#: About so many windows are sorted at a time; a slot with more gets several indexes.
+INDEXED_WINDOWS = 300_000
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _STRETCHES = "slot int, block int, keys binary, owners binary, sizes binary, text binary"
 
@@ -105,7 +107,12 @@ def _matches(table: pa.Table, length: int) -> pa.Table:
     inner[np.cumsum(windows) - windows] = False
     before = np.where(inner, strings[start - 1].astype(np.int64), -1)
     owner = np.repeat(owners, windows)
-    earlier = RunLengthIndex(strings, start, before, owner, length).earliest_documents() < owner
+    earlier = np.zeros(len(start), bool)
+    share = (strings[start].astype(np.int64) * 31 + strings[start + 5]) % -(-len(start) // INDEXED_WINDOWS)
+    for k in range(share.max() + 1):  # equal windows fall into the same share
+        some = np.flatnonzero(share == k)
+        if len(some):
+            earlier[some] = RunLengthIndex(strings, start[some], before[some], owner[some], length).earliest_documents() < owner[some]
     bits = np.where(earlier, np.uint32(1) << expand(np.zeros(len(keys), np.int64), windows).astype(np.uint32), np.uint32(0))
     masks = np.bitwise_or.reduceat(bits, np.cumsum(windows) - windows)
     edges = np.cumsum([0, *(len(x) // 8 for x in table["keys"].to_pylist())])
