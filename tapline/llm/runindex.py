@@ -19,15 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tapline.llm import blocks
-from tapline.llm.words import TextSlice, expand, mix, slices, span_hash, span_sums
+from tapline.llm.words import SLICE_BYTES, TextSlice, expand, mix, slices, span_hash, span_sums
 
 ANCHOR = 24
 #: Windows of one stretch; each has a bit in the answer.
 STRETCH = 32
-#: About so many windows are sorted at a time; a slot with more gets several indexes.
-INDEXED_WINDOWS = 300_000
+#: A slot is indexed in so many shares, one after the other; equal windows are in the same share.
+SHARES = 16
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
-_STRETCHES = "slot int, block int, keys binary, owners binary, sizes binary, text binary"
+_STRETCHES = "slot int, block int, keys binary, shares binary, owners binary, sizes binary, text binary"
 
 
 def _sliding_min(x: np.ndarray, size: int) -> np.ndarray:
@@ -63,7 +63,8 @@ class _Stretches:
         self.first = np.repeat(first, pieces) + offset
         self.windows = np.minimum(STRETCH, np.repeat(count, pieces) - offset)
         self.size = self.windows + length - 1
-        self.anchor, self.row = least[self.first], row[self.first]
+        # Smallest hashes crowd at the low end; mixed again, they fill all slots evenly.
+        self.anchor, self.row = mix(least[self.first]), row[self.first]
         self.key = span_hash(sums, self.first, self.first + self.size)
 
 
@@ -96,25 +97,27 @@ class RunLengthIndex:
         return out
 
 
-def _matches(table: pa.Table, length: int) -> pa.Table:
-    """Answer each block with the windows of its stretches that an earlier document holds."""
-    column = lambda name, kind: [np.frombuffer(x, kind) for x in table[name].to_pylist()]
-    keys, owners, sizes = (np.concatenate(column(n, k)) for n, k in (("keys", np.uint64), ("owners", np.int64), ("sizes", np.uint8)))
-    strings, sizes = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8), sizes.astype(np.int64)
+def _matched_windows(strings: np.ndarray, sizes: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """A bit mask for each string: its windows that a string of an earlier document holds."""
     windows, first = sizes - length + 1, np.cumsum(sizes) - sizes
-    start = expand(first, windows)
-    inner = np.ones(len(start), bool)
-    inner[np.cumsum(windows) - windows] = False
-    before = np.where(inner, strings[start - 1].astype(np.int64), -1)
+    start, begin = expand(first, windows), np.cumsum(windows) - windows
+    before = strings[start - 1].astype(np.int16)
+    before[begin] = -1
     owner = np.repeat(owners, windows)
-    earlier = np.zeros(len(start), bool)
-    share = (strings[start].astype(np.int64) * 31 + strings[start + 5]) % -(-len(start) // INDEXED_WINDOWS)
-    for k in range(share.max() + 1):  # equal windows fall into the same share
-        some = np.flatnonzero(share == k)
-        if len(some):
-            earlier[some] = RunLengthIndex(strings, start[some], before[some], owner[some], length).earliest_documents() < owner[some]
-    bits = np.where(earlier, np.uint32(1) << expand(np.zeros(len(keys), np.int64), windows).astype(np.uint32), np.uint32(0))
-    masks = np.bitwise_or.reduceat(bits, np.cumsum(windows) - windows)
+    earlier = RunLengthIndex(strings, start, before, owner, length).earliest_documents() < owner
+    bit = np.uint32(1) << expand(np.zeros(len(sizes), np.int64), windows).astype(np.uint32)
+    return np.bitwise_or.reduceat(np.where(earlier, bit, np.uint32(0)), begin)
+
+
+def _matches(table: pa.Table, length: int) -> pa.Table:
+    """Answer each block with the windows of its stretches that an earlier document holds."""
+    column = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+    keys, shares, owners, sizes = column("keys", np.uint64), column("shares", np.uint8), column("owners", np.int64), column("sizes", np.uint8)
+    strings, sizes = column("text", np.uint8), sizes.astype(np.int64)
+    first, masks = np.cumsum(sizes) - sizes, np.zeros(len(keys), np.uint32)
+    for share in np.unique(shares):
+        some = np.flatnonzero(shares == share)
+        masks[some] = _matched_windows(strings[expand(first[some], sizes[some])], sizes[some], owners[some], length)
     edges = np.cumsum([0, *(len(x) // 8 for x in table["keys"].to_pylist())])
     found = [(keys[a:b][masks[a:b] > 0], masks[a:b][masks[a:b] > 0]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
     out = pa.table([table["block"], table["slot"], pa.array([k.tobytes() for k, _ in found], pa.binary()),
@@ -135,12 +138,12 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     slots, dealt = blocks.slot_count(docs.sparkSession), blocks.deal(docs, id_col, text_col)
 
     def send_anchors(block: int, texts: pa.Table) -> pa.Table:
-        found = [np.unique(_Stretches(part, length).anchor) for part in slices(texts["text"])]
+        found = [np.unique(_Stretches(part, length).anchor) for part in slices(texts["text"], SLICE_BYTES // 2)]
         return blocks.pack(block, np.unique(np.concatenate(found)), None, slots)
 
     def send_stretches(block: int, texts: pa.Table, answers: pa.Table) -> pa.Table:
         replies, ids = blocks.Replies(answers, slots), blocks.ids_of(texts)
-        found = [_Stretches(part, length) for part in slices(texts["text"])]
+        found = [_Stretches(part, length) for part in slices(texts["text"], SLICE_BYTES // 2)]
         distinct, count = np.unique(np.concatenate([s.anchor for s in found]), return_counts=True)
         repeated = distinct[(count > 1) | replies.has(distinct)]
         kept = [(s, np.flatnonzero(np.isin(s.anchor, repeated))) for s in found]
@@ -154,15 +157,18 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
         slot, begin = blocks.slots_of(anchor[order], slots), np.cumsum(size) - size
         edges = np.concatenate([[0], np.flatnonzero(np.diff(slot)) + 1, [len(order)]]) if len(order) else np.zeros(1, int)
         pieces = [order[a:b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
+        share = (mix(anchor) % np.uint64(SHARES)).astype(np.uint8)
         columns = [[int(slot[a]) for a in edges[:-1].tolist()], [block] * len(pieces), [key[p].tobytes() for p in pieces],
+                   [share[p].tobytes() for p in pieces],
                    [owner[p].tobytes() for p in pieces], [size[p].astype(np.uint8).tobytes() for p in pieces],
                    [text[expand(begin[p], size[p])].tobytes() for p in pieces]]
-        kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
-        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["slot", "block", "keys", "owners", "sizes", "text"])
+        kinds = (pa.int32(), pa.int32(), *[pa.binary()] * 5)
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                        names=["slot", "block", "keys", "shares", "owners", "sizes", "text"])
 
     def strip(block: int, texts: pa.Table, answers: pa.Table) -> pa.Table:
         replies, ids = blocks.Replies(answers, slots, wide=True), blocks.ids_of(texts)
-        found = [_Stretches(part, length) for part in slices(texts["text"])]
+        found = [_Stretches(part, length) for part in slices(texts["text"], SLICE_BYTES // 2)]
         owner = [ids[s.part.first_row + s.row] for s in found]
         keys, least = blocks.merge(np.concatenate([s.key for s in found]), np.concatenate(owner), smallest=True)
         masks = replies.number(keys, np.zeros(len(keys), np.uint32))
