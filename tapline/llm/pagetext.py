@@ -119,7 +119,7 @@ class _Reader(HTMLParser):
 
 def blocks_of(html: str) -> list[Block]:
     reader = _Reader()
-    reader.feed(html)
+    reader.feed(re.sub(r"</?[a-zA-Z!][^<>]*$", "", html))  # a page may break off within a tag
     reader.close()
     return [b for b in reader.blocks if b.text]
 
