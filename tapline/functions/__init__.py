@@ -4,7 +4,7 @@ from tapline.functions.parse import (
     coerce_bool,
     coerce_double,
     coerce_int,
-    int_is_fractional,
+    int_is_fractional, int_is_too_large,
     parse_iso_timestamp,
     parse_month_first_date,
     service_date,

@@ -14,9 +14,11 @@ from tapline.functions.text import trim_key
 
 # 'yyyy-MM-dd HH:mm:ss' with a space or 'T' between date and time and an
 # optional fraction of a second.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
-# Whole or decimal numbers with an optional sign.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
+# Numbers with an optional sign: whole ones, also written with zeros behind the
+# point, and those with another digit there.
+WHOLE_PATTERN = r"^[+-]?(\d+(\.0*)?|\.0+)\z"
+FRACTION_PATTERN = r"^[+-]?\d*\.\d*[1-9]\d*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,25 +41,24 @@ def service_date(c: Column | str) -> Column:
     return _col(c).cast("date")
 
 
-def _number(c: Column | str) -> Column:
-    text = trim_key(c)
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,9)"))
-
-
 def coerce_int(c: Column | str) -> Column:
     """Whole numbers such as ``' 3500'`` or ``'3500.0'`` to int; others NULL.
 
     Fractional values also give NULL here; ``int_is_fractional`` tells them
     apart from unreadable text.
     """
-    value = _number(c)
-    return F.when(value == F.floor(value), value.try_cast("int"))
+    text = trim_key(c)
+    return F.when(text.rlike(WHOLE_PATTERN), text.try_cast("decimal(38,0)").try_cast("int"))
 
 
 def int_is_fractional(c: Column | str) -> Column:
     """True when the text is a number with a non-zero fraction, such as ``'3.5'``."""
-    value = _number(c)
-    return F.coalesce(value != F.floor(value), F.lit(False))
+    return F.coalesce(trim_key(c).rlike(FRACTION_PATTERN), F.lit(False))
+
+
+def int_is_too_large(c: Column | str) -> Column:
+    """True when the text is a whole number that an int cannot hold."""
+    return F.coalesce(trim_key(c).rlike(WHOLE_PATTERN), F.lit(False)) & coerce_int(c).isNull()
 
 
 def coerce_bool(c: Column | str, blank: bool | None = True) -> Column:

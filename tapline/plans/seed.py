@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tapline import schemas
-from tapline.functions import coerce_bool, coerce_double, coerce_int, int_is_fractional, parse_iso_timestamp
+from tapline.functions import coerce_bool, coerce_double, coerce_int, int_is_fractional, int_is_too_large, parse_iso_timestamp
 from tapline.session import fresh_folder
 from tapline.sources.tables import Sources, conform_to, empty
 from tapline.sources.warehouse import StateTable
@@ -32,25 +32,27 @@ def parse_lines(text: DataFrame) -> DataFrame:
     """Typed columns plus ``reason`` (NULL for a loadable line), text kept as ``raw_*``.
 
     Repeated uuids are found by counting per uuid (partially aggregated, so a
-    hot uuid is combined map-side) and joining the repeats back; missing
-    uuids never enter that shuffle.
+    hot uuid is combined map-side) and joining the repeats back; lines without
+    a uuid go around both.
     """
     lines = conform_to(text, schemas.BUS_TAP_TEXT)
     has_uuid = F.col("uuid").isNotNull() & (F.col("uuid") != F.lit(""))
     repeats = (lines.where(has_uuid).groupBy("uuid").agg(F.count(F.lit(1)).alias("n"))
                .where(F.col("n") > 1).select("uuid", F.lit(True).alias("repeated")))
-    flagged = lines.join(repeats, "uuid", "left")
+    flagged = lines.where(has_uuid).join(repeats, "uuid", "left").unionByName(
+        lines.where(~has_uuid | F.col("uuid").isNull()).withColumn("repeated", F.lit(None).cast("boolean")))
     bad_ts = F.lit(False)
     for c in TIMESTAMPS:
         bad_ts = bad_ts | (F.col(c).isNotNull() & parse_iso_timestamp(c).isNull())
-    fractional = F.lit(False)
+    fractional = too_large = F.lit(False)
     for c in INTEGERS:
-        fractional = fractional | int_is_fractional(c)
+        fractional, too_large = fractional | int_is_fractional(c), too_large | int_is_too_large(c)
     reason = (
         F.when(~has_uuid, F.lit("missing_uuid"))
         .when(F.col("repeated"), F.lit("repeated_uuid"))
         .when(bad_ts, F.lit("bad_timestamp"))
         .when(fractional, F.lit("fractional_integer"))
+        .when(too_large, F.lit("integer_out_of_range"))
     )
     parsed = {c: parse_iso_timestamp(c) for c in TIMESTAMPS}
     parsed.update({c: coerce_int(c) for c in INTEGERS})
@@ -62,7 +64,7 @@ def parse_lines(text: DataFrame) -> DataFrame:
     return flagged.select(*cols, *raw, reason.alias("reason"))
 
 
-REASONS = ["missing_uuid", "repeated_uuid", "bad_timestamp", "fractional_integer"]
+REASONS = ["missing_uuid", "repeated_uuid", "bad_timestamp", "fractional_integer", "integer_out_of_range"]
 
 
 def seed_source(target: StateTable, text: DataFrame) -> int:

@@ -15,10 +15,11 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) ->
     """Read a headered CSV with every field as text, then bind columns by header name.
 
     An explicit CSV schema would bind by position; reading as text and
-    selecting by name keeps a reordered or extended file correct. CRLF line
-    ends are accepted.
+    selecting by name keeps a reordered or extended file correct. Quoted fields
+    may hold commas, line breaks and doubled quotes. CRLF line ends are accepted.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+    raw = raw.option("quote", '"').option("escape", '"').csv(path)
     return conform_to(raw.select(*[F.col(f"`{c}`").alias(c.strip()) for c in raw.columns]), schema)
 
 

@@ -6,6 +6,8 @@ These work for any storage the cluster's Hadoop configuration can reach
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,13 +31,22 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file holding ``text``; fails if it already exists."""
+    """Create a small file holding ``text``; fails if it already exists.
+
+    The text is written under another name first, so the file never shows up
+    empty or in part.
+    """
     fs, hpath = _fs_and_path(spark, path)
-    stream = fs.create(hpath, False)
+    if fs.exists(hpath):
+        raise FileExistsError(path)
+    _, draft = _fs_and_path(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = fs.create(draft, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    if not fs.rename(draft, hpath):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,8 +1,9 @@
 """The stored layers of the daily load.
 
-* The raw layer is a Parquet table partitioned by run id. Replacing a run is
-  one ``INSERT OVERWRITE ... PARTITION`` statement, so other runs are never
-  touched and an empty batch still clears its run.
+* The raw layer is a Parquet folder partitioned by run id and read by path, so
+  every session sees all runs. A run's new files are staged and take the place
+  of its old ones only when all are written: a failed reload keeps the stored
+  run, other runs are never touched, and an empty batch clears its run.
 * Lookups, cleaned taps and summaries are *state tables*: every write goes to
   a new numbered folder and a state becomes current only once its commit
   file is written, after any validation. A job therefore never overwrites
@@ -115,13 +116,10 @@ class StateTable:
                 return name
         return None
 
-    def state_of_run(self, run_id: str) -> str | None:
-        """The newest committed state written by run ``run_id``."""
-        for name in reversed(self._states()):
-            path = f"{self.path}/{name}/{COMMIT_FILE}"
-            if fs.exists(self.spark, path) and json.loads(fs.read_text(self.spark, path))["etl_run_id"] == run_id:
-                return name
-        return None
+    def current_if_of(self, run_id: str) -> str | None:
+        """The current state if run ``run_id`` wrote it. Only that one commit file is read."""
+        state = self.current()
+        return state if state and self.commit_record(state)["etl_run_id"] == run_id else None
 
     def write(self, df: DataFrame, run_id: str | None = None, loaded_at: dt.datetime | None = None,
               validate: Callable[[DataFrame], None] | None = None) -> int:
@@ -172,19 +170,27 @@ class RawLayer:
             f"PARTITIONED BY (etl_run_id) LOCATION {_sql_text(self.path)}"
         )
 
-    def replace_run(self, batch: DataFrame, run_id: str) -> None:
-        """Delete run ``run_id`` and append ``batch`` as that run, in one statement."""
-        body = [f.name for f in schemas.BRONZE.fields if f.name != "etl_run_id"]
-        view = f"{self.table}_batch"
-        conform_to(batch, schemas.BRONZE).select(*body).createOrReplaceTempView(view)
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.table} PARTITION (etl_run_id = {_sql_text(run_id)}) "
-            f"SELECT {', '.join('`' + c + '`' for c in body)} FROM {view}"
-        )
-        self.spark.catalog.dropTempView(view)
+    def replace_run(self, batch: DataFrame, run_id: str) -> int:
+        """Put ``batch`` in the place of run ``run_id``; returns the rows written.
+
+        Only a batch that was computed to its end replaces what is stored.
+        """
+        rows = Observation(f"raw_{uuid.uuid4().hex}")
+        staged = conform_to(batch, schemas.BRONZE).withColumn("etl_run_id", F.lit(run_id)).observe(rows, F.count(F.lit(1)).alias("n"))
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("etl_run_id").parquet(self.path))
+        if not rows.get["n"]:
+            self._clear(run_id)
+        return int(rows.get["n"])
+
+    def _clear(self, run_id: str) -> None:
+        """A dynamic overwrite leaves partitions alone that get no rows, so name this one."""
+        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schemas.BRONZE.fields if f.name != "etl_run_id")
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION (etl_run_id = {_sql_text(run_id)}) SELECT {columns} WHERE false")
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.table).select(*schemas.BRONZE.fieldNames())
+        if not any(name.startswith("etl_run_id=") for name in fs.list_dirs(self.spark, self.path)):
+            return empty(self.spark, schemas.BRONZE)
+        return self.spark.read.schema(schemas.BRONZE).parquet(self.path).select(*schemas.BRONZE.fieldNames())
 
     def run(self, run_id: str) -> DataFrame:
         """One run's rows; the filter prunes to that run's partition."""

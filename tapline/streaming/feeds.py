@@ -17,12 +17,15 @@ def watch_path(path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(watch_path(path)))
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """A folder's files as a stream; a batch takes all new files unless a number is given."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(watch_path(path))
 
 
-def tap_stream(spark: SparkSession, bus_path: str, shelter_path: str, files_per_trigger: int = 1) -> DataFrame:
+def tap_stream(spark: SparkSession, bus_path: str, shelter_path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Both feeds as one stream in the raw layer's shape (without lineage)."""
     return stack_feeds(read_stream(spark, bus_path, schemas.BUS_TAPS, files_per_trigger),
                        read_stream(spark, shelter_path, schemas.SHELTER_TAPS, files_per_trigger))

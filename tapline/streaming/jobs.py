@@ -16,11 +16,11 @@ from tapline.sources.tables import Sources
 from tapline.sources.warehouse import StateTable
 from tapline.streaming.feeds import read_stream, table_paths, tap_stream
 from tapline.streaming.kept import (
-    BY_CARD_TYPE_STREAM, BY_ROUTE_STREAM, KeptTaps, SummaryState, card_type_summary, run_kept_stream,
+    BY_CARD_TYPE_STREAM, BY_ROUTE_STREAM, KeptTaps, SummaryState, batch_name, card_type_summary, run_kept_stream,
 )
 
 
-def _run(spark: SparkSession, sources: str, label: str, summaries_for=None, files_per_trigger: int = 1):
+def _run(spark: SparkSession, sources: str, label: str, summaries_for=None, files_per_trigger: int | None = None):
     root = fresh_folder(spark, label)
     summaries = summaries_for(root) if summaries_for else []
     sink = KeptTaps(spark, root, summaries)
@@ -81,8 +81,9 @@ class SnapshotSink:
         self.table = table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.state_of_run(str(batch_id)):
-            self.table.write(batch, run_id=str(batch_id))
+        run = batch_name(batch, batch_id)
+        if not self.table.current_if_of(run):
+            self.table.write(batch, run_id=run)
 
 
 def stream_failed_tap_rate(spark: SparkSession, sources: str) -> DataFrame:

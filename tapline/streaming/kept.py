@@ -4,8 +4,10 @@ Each micro-batch is merged into a stored table of kept copies; a copy that
 arrives later but was inserted earlier replaces the kept one, and every
 summary kept beside it recomputes exactly the groups the batch touched (the
 groups of the replaced and of the new copies), so a replaced copy's
-contribution is retracted. States record the batch id that wrote them; a
-batch re-run after a restart finds its state committed and changes nothing.
+contribution is retracted. States record the stream and batch that wrote them:
+a batch re-run after a restart finds its state committed and changes nothing,
+while a stream with a new checkpoint, whose batches count from 0 again, goes on
+with the stored taps.
 """
 
 from __future__ import annotations
@@ -30,6 +32,11 @@ def cleaned(kept: DataFrame) -> DataFrame:
     return standardize(kept).select(*CLEAN_STREAM.fieldNames())
 
 
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """The batch number with the id of its stream, which lives as long as the checkpoint."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
+
+
 class SummaryState:
     """A summary of the kept taps, stored as a state table and refreshed per touched group."""
 
@@ -39,8 +46,8 @@ class SummaryState:
     def _same_key(self, a: DataFrame, b: DataFrame) -> list:
         return [a[k].eqNullSafe(b[k]) for k in self.keys]
 
-    def refresh(self, changed: DataFrame, after: DataFrame, batch_id: int) -> None:
-        if self.table.state_of_run(str(batch_id)):
+    def refresh(self, changed: DataFrame, after: DataFrame, run: str) -> None:
+        if self.table.current_if_of(run):
             return
         touched = self.compute(cleaned(changed)).select(*self.keys).distinct()
         # Every summary group lies within one day and direction, so only the
@@ -51,7 +58,7 @@ class SummaryState:
         fresh = fresh.join(touched, self._same_key(fresh, touched), "left_semi")
         stored = self.table.read()
         kept = stored.join(touched, self._same_key(stored, touched), "left_anti")
-        self.table.write(kept.unionByName(fresh.select(*stored.columns)), run_id=str(batch_id))
+        self.table.write(kept.unionByName(fresh.select(*stored.columns)), run_id=run)
 
 
 class KeptTaps:
@@ -63,21 +70,21 @@ class KeptTaps:
         self.summaries = list(summaries)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run = str(batch_id)
+        run = batch_name(batch, batch_id)
         touched = batch.select("uuid").distinct()
-        if not self.kept.state_of_run(run):
+        if not self.kept.current_if_of(run):
             before = self.kept.read()
             candidates = before.join(touched, "uuid", "left_semi").unionByName(batch.select(*RAW_STREAM.fieldNames()))
             winners = keep_first(candidates, ["uuid"], first_inserted())
             untouched = before.join(touched, "uuid", "left_anti")
             self.kept.write(untouched.unionByName(winners), run_id=run)
-        after_state = self.kept.state_of_run(run)
+        after_state = self.kept.current_if_of(run)
         before_state = self.kept.committed_before(after_state)
         before = self.kept.read(before_state) if before_state else empty(self.spark, RAW_STREAM)
         after = self.kept.read(after_state)
         changed = before.join(touched, "uuid", "left_semi").unionByName(after.join(touched, "uuid", "left_semi"))
         for summary in self.summaries:
-            summary.refresh(changed, after, batch_id)
+            summary.refresh(changed, after, run)
 
     def result(self) -> DataFrame:
         return cleaned(self.kept.read())

@@ -14,7 +14,7 @@ RAW_STREAM = schemas.struct([(f.name, f.dataType.simpleString()) for f in schema
 
 
 def land_stream(spark: SparkSession, bus_path: str, shelter_path: str, out: str, checkpoint: str,
-                files_per_trigger: int = 1) -> None:
+                files_per_trigger: int | None = None) -> None:
     """Process all available input into the Parquet file sink at ``out``.
 
     The file sink commits each batch in its metadata log, so a restart from
