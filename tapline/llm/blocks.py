@@ -27,7 +27,8 @@ REPLY_SCHEMA = pa.schema([("block", pa.int32()), ("slot", pa.int32()), ("keys",
 
 
 def slot_count(spark: SparkSession) -> int:
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """One slot per shuffle partition; there are twice as many blocks, as these hold whole texts."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def deal(docs: DataFrame, id_col: str, text_col: str, rest: bool = False) -> DataFrame:
@@ -36,7 +37,7 @@ def deal(docs: DataFrame, id_col: str, text_col: str, rest: bool = False) -> Dat
     With ``rest``, a struct of that name carries all other input columns along,
     under their own names.
     """
-    count = slot_count(docs.sparkSession)
+    count = 2 * slot_count(docs.sparkSession)
     doc_id, text = docs[id_col].cast("long"), docs[text_col].cast("string")
     columns = [F.pmod(F.xxhash64(doc_id, F.length(text), F.substring(text, 1, 64)), F.lit(count)).cast("int").alias("block"),
                doc_id.alias("id"), text.alias("text")]
