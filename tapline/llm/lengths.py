@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapline.llm.store import stored
 from tapline.llm.tokens import encoded
 
 #: Lengths are summed in ranges this wide, then the ranges: no window spans all lengths.
@@ -46,6 +47,7 @@ def totals_by_limit(histogram: DataFrame) -> DataFrame:
     ``quantile``, the share of documents that fit. Between two listed lengths
     the documents that fit are those of the lower one.
     """
+    histogram = stored(histogram, "lengths")  # it is read twice; the texts are encoded once
     tokens = (F.col("n_tokens") * F.col("n_docs")).alias("tokens")
     rows = histogram.select("n_tokens", "n_docs", tokens, F.floor(F.col("n_tokens") / RANGE).alias("range"))
     ranges = rows.groupBy("range").agg(F.sum("n_docs").alias("range_docs"), F.sum("tokens").alias("range_tokens"))
