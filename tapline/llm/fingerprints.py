@@ -22,6 +22,8 @@ PRIMES = (2_147_483_647, 2_147_483_629)
 BASES = (1_000_003, 998_244_353)
 SPAN = 12
 RANGES = 128
+#: Bytes hashed at a time; the arrays take about a hundred times as much memory.
+SLICE = 1 << 18
 _tables: dict[int, np.ndarray] = {}
 
 
@@ -86,7 +88,7 @@ def fingerprint(text: pa.Array) -> pa.Array:
     Spans are 12 bytes of UTF-8; a shorter text is one span. NULL counts as the
     empty text, whose fingerprint is all zeros.
     """
-    return pa.array([x for part in slices(text) for x in _fingerprints(part)], pa.string())
+    return pa.array([x for part in slices(text, SLICE) for x in _fingerprints(part)], pa.string())
 
 
 @arrow_udf(DoubleType())
@@ -106,7 +108,7 @@ def common_prefix_bytes(a: pa.Array, b: pa.Array) -> pa.Array:
     """Bytes of UTF-8 that two texts have in common at their start; NULL counts as empty."""
     first, second = text_column(a), text_column(b)
     size, out = pc.binary_length(first).to_numpy(), []
-    for part in slices(pc.binary_join_element_wise(first, second, pa.scalar("", pa.large_string()))):
+    for part in slices(pc.binary_join_element_wise(first, second, pa.scalar("", pa.large_string())), SLICE):
         start, end = part.offsets[:-1], part.offsets[1:]
         middle = start + size[part.first_row: part.first_row + part.rows]
         out.append(PrefixHashes(part).common_extension(start, middle, np.minimum(middle - start, end - middle)))
