@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,120 +15,132 @@ from tapline.operators.summaries import successful
 from tapline.plans.cleaning import clean_feeds, stack_feeds
 from tapline.plans.reports import route_days
 from tapline.plans.runs import DAILY_RUN
+from tapline.session import fresh_folder
 from tapline.sources.tables import Sources
 
-FAILURE_FEATURES = ["sumber", "lokasi_var", "card_type_var", "fare_level", "gate_in_boo", "hour"]
+FAILURE_FEATURES = ["sumber", "lokasi_var", "card_type_var", "fare_level", "direction", "hour"]
+
+
+def _written(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
+    """``df`` written once to the shared working folder and read back by ``spark``."""
+    path = fresh_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def failure_examples(raw: DataFrame) -> DataFrame:
-    """One example per feed row: label 1.0 when the tap failed (status not exactly 'S')."""
+    """One example per feed row: label 1.0 when the tap failed (status not exactly 'S').
+
+    All copies of a tap fall on the same side of the split.
+    """
     return raw.select(
-        "uuid", "sumber", "lokasi_var", "card_type_var", "gate_in_boo",
+        "uuid", "sumber", "lokasi_var", "card_type_var",
+        F.col("gate_in_boo").cast("string").alias("direction"),
         F.col("fare_int").cast("string").alias("fare_level"),
         F.hour("waktu_transaksi").cast("string").alias("hour"),
         F.when(F.col("status_var") == F.lit("S"), 0.0).otherwise(1.0).alias("label"),
-        (F.abs(F.xxhash64("uuid", "sumber")) % 10 < 8).alias("is_train"),
+        (F.pmod(F.xxhash64("uuid"), F.lit(10)) < 8).alias("is_train"),
     )
 
 
-def binned_auc(scored: DataFrame, bins: int = 1000) -> float:
-    """Area under the ROC curve from a histogram of scores (label 1.0 = positive).
+def score_failures(examples: DataFrame) -> DataFrame:
+    """Fit a logistic regression on the training examples and score the others.
 
-    The histogram is one aggregation; only its ``bins`` rows reach the driver.
-    Ties within a bin count as half, as the rank form of the statistic does.
+    Failures are rare, so both classes get the same total weight; a tap is
+    predicted to fail when that makes failure the likelier class. Categories
+    are as many as the network has locations, card types and fares. Without
+    both classes to learn from, nothing is scored.
     """
-    hist = scored.groupBy(F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).alias("b")).agg(
-        F.count_if(F.col("label") == 1.0).alias("pos"), F.count_if(F.col("label") == 0.0).alias("neg")
-    ).collect()
-    total_pos = sum(r["pos"] for r in hist)
-    total_neg = sum(r["neg"] for r in hist)
-    if not total_pos or not total_neg:
-        return 0.5
-    area, neg_below = 0.0, 0
-    for r in sorted(hist, key=lambda r: r["b"]):
-        area += r["pos"] * (neg_below + 0.5 * r["neg"])
-        neg_below += r["neg"]
-    return area / (total_pos * total_neg)
+    # The encoder takes no empty category, so every value carries its column's name.
+    examples = examples.withColumns({f"{c}_value": F.concat(F.lit(f"{c}="), c) for c in FAILURE_FEATURES})
+    train = examples.where("is_train")
+    share = train.agg(F.avg("label")).first()[0]
+    out = ["uuid", "sumber", "label", "p_failed", "predicted"]
+    if not share or share == 1.0:
+        return examples.where("false").withColumns({"p_failed": F.lit(0.0), "predicted": F.lit(0.0)}).select(out)
+    weight = F.when(F.col("label") == 1.0, 0.5 / share).otherwise(0.5 / (1 - share))
+    values, indexed, encoded = [f"{c}_value" for c in FAILURE_FEATURES], [f"{c}_index" for c in FAILURE_FEATURES], [f"{c}_vector" for c in FAILURE_FEATURES]
+    model = Pipeline(stages=[
+        StringIndexer(inputCols=values, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=encoded, outputCol="features"),
+        LogisticRegression(maxIter=30, regParam=0.001, weightCol="weight"),
+    ]).fit(train.withColumn("weight", weight))
+    scored = model.transform(examples.where("NOT is_train").withColumn("weight", F.lit(1.0)))
+    return scored.withColumn("p_failed", vector_to_array("probability")[1]).withColumnRenamed("prediction", "predicted").select(out)
 
 
 def tap_failure_model(spark: SparkSession, sources: str) -> DataFrame:
-    """Logistic regression on hashed categorical features, scored on a held-out tenth-hash split.
+    """Held-out taps with the probability that they fail, the prediction and what happened.
 
-    Feature hashing needs no vocabulary collected to the driver, so the number
-    of locations can grow without bound. Training and scoring run in a sibling
-    session (same cluster): model closures capture session state, and a
-    session that has recorded write observations cannot be serialised into
-    them.
+    Training and scoring run in a sibling session (same cluster): model
+    closures capture session state, and a session that has recorded write
+    observations cannot be serialised into them.
     """
     src = Sources(spark.newSession(), sources)
-    examples = failure_examples(stack_feeds(src.bus_taps, src.shelter_taps))
-    train, test = examples.where("is_train"), examples.where("NOT is_train")
-    pipeline = Pipeline(stages=[
-        FeatureHasher(inputCols=FAILURE_FEATURES, outputCol="features", numFeatures=1 << 16,
-                      categoricalCols=FAILURE_FEATURES),
-        LogisticRegression(maxIter=30, regParam=0.01),
-    ])
-    model = pipeline.fit(train)
-    scored = model.transform(test)
-    auc = binned_auc(scored.select(vector_to_array("probability")[1].alias("p"), "label"))
-    stats = scored.agg(
-        F.count(F.lit(1)).alias("test_rows"), F.avg("label").alias("test_failure_rate"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("test_accuracy"),
-    ).first()
-    rows = [("train_rows", float(train.count())), ("test_rows", float(stats["test_rows"])),
-            ("test_failure_rate", float(stats["test_failure_rate"] or 0.0)),
-            ("test_accuracy", float(stats["test_accuracy"] or 0.0)), ("test_auc", float(auc))]
-    return spark.createDataFrame(rows, "metric string, value double")
-
-
-def ridership_forecast(spark: SparkSession, sources: str, horizon: int = 7, history_weeks: int = 4) -> DataFrame:
-    """Per route, taps for each of the ``horizon`` days after the data ends.
-
-    Seasonal average: the mean of the route's taps on the same weekday over
-    the last ``history_weeks`` weeks, days without taps counting as zero.
+    return _written(score_failures(failure_examples(stack_feeds(src.bus_taps, src.shelter_taps))), spark, "failure_scores")
+
+
+def forecast_days(days: DataFrame, horizon: int = 7, half_life_weeks: float = 4.0) -> DataFrame:
+    """Per route, expected taps for each of the ``horizon`` days after the last one in ``days``.
+
+    The mean of the route's taps on the same weekday over the whole history,
+    days without taps counting as zero. A week's weight halves every
+    ``half_life_weeks``.
     """
-    days = route_days(spark, sources).where(F.col("tanggal").isNotNull())
-    last: dt.date | None = days.agg(F.max("tanggal")).first()[0]
+    first, last = days.agg(F.min("tanggal"), F.max("tanggal")).first()
     if last is None:
-        return spark.createDataFrame([], "route_code string, route_name string, tanggal date, forecast_taps double")
-    start = last - dt.timedelta(days=7 * history_weeks - 1)
-    recent = days.where(F.col("tanggal") >= F.lit(start)).groupBy(
-        "route_code", "route_name", F.dayofweek("tanggal").alias("dow")
-    ).agg(F.sum("taps").alias("taps"))
-    routes = days.select("route_code", "route_name").distinct()
-    future = routes.withColumn(
-        "tanggal", F.explode(F.sequence(F.lit(last + dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=horizon))))
-    ).withColumn("dow", F.dayofweek("tanggal"))
-    joined = future.join(recent, ["route_code", "route_name", "dow"], "left")
-    return joined.select("route_code", "route_name", "tanggal",
-                         (F.coalesce(F.col("taps"), F.lit(0)) / F.lit(history_weeks)).cast("double").alias("forecast_taps"))
+        return days.select("route_code", "route_name", "tanggal", F.lit(0.0).alias("forecast_taps")).where("false")
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(last), F.col("tanggal")) / F.lit(7 * half_life_weeks))
+    weekday = F.dayofweek("tanggal").alias("weekday")
+    per_route = days.groupBy("route_code", "route_name", weekday).agg(F.sum(F.col("taps") * weight).alias("weighted"))
+    one = days.sparkSession.range(1)
+
+    def calendar(start: dt.date, end: dt.date) -> DataFrame:
+        return one.select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("tanggal"))
+
+    total = calendar(first, last).groupBy(weekday).agg(F.sum(weight).alias("total"))
+    ahead = calendar(last + dt.timedelta(days=1), last + dt.timedelta(days=horizon)).withColumn("weekday", F.dayofweek("tanggal"))
+    future = days.select("route_code", "route_name").distinct().withColumn(
+        "weekday", F.explode(F.sequence(F.lit(1), F.lit(7)))).join(ahead.join(total, "weekday", "left"), "weekday")
+    same_route = [future[c].eqNullSafe(per_route[c]) for c in ("route_code", "route_name", "weekday")]
+    return future.join(per_route, same_route, "left").select(
+        future["route_code"], future["route_name"], "tanggal",
+        F.coalesce(F.col("weighted") / F.col("total"), F.lit(0.0)).alias("forecast_taps"))
+
+
+def ridership_forecast(spark: SparkSession, sources: str) -> DataFrame:
+    """Expected successful taps per route for each day of the week after the data ends."""
+    days = route_days(spark, sources).where(F.col("tanggal").isNotNull())
+    return forecast_days(_written(days, spark, "route_days"))
 
 
-def balance_anomaly_scores(spark: SparkSession, sources: str) -> DataFrame:
-    """Score each successful tap by how far its balance movement departs from its card's usual.
+def score_movements(taps: DataFrame) -> DataFrame:
+    """Score taps by how far their balance ``movement`` departs from their card's usual one.
 
-    The movement is balance before minus fare minus balance after (zero when
-    the books balance). Per-card statistics come from a partially aggregated
-    group-by and are joined back; a hot card's rows are split by adaptive
-    skew-join handling instead of landing in one task.
+    Taps and per-card statistics are both stored tables, so their join has
+    nothing between shuffle and join and adaptive execution can split the taps
+    of a hot card over several tasks.
     """
-    src = Sources(spark, sources)
-    taps = successful(clean_feeds(src.bus_taps, src.shelter_taps, DAILY_RUN)).where(
-        F.col("card_number_var").isNotNull() & F.col("balance_before_int").isNotNull()
-        & F.col("fare_int").isNotNull() & F.col("balance_after_int").isNotNull()
-    )
-    moved = taps.withColumn(
-        "movement", F.col("balance_before_int").cast("bigint") - F.col("fare_int") - F.col("balance_after_int")
-    )
-    per_card = moved.groupBy("card_number_var").agg(
+    spark = taps.sparkSession
+    per_card = _written(taps.groupBy("card_number_var").agg(
         F.count(F.lit(1)).alias("card_taps"), F.avg("movement").alias("card_mean"),
         F.coalesce(F.stddev_pop("movement"), F.lit(0.0)).alias("card_std"),
-    )
-    scored = moved.join(per_card, "card_number_var")
-    score = F.abs(F.col("movement") - F.col("card_mean")) / (F.col("card_std") + F.lit(1.0)) + F.abs(
-        F.col("movement")
-    ) / F.lit(1000.0)
-    return scored.select("uuid", "card_number_var", "tanggal", "movement", "card_taps", "card_mean", "card_std",
-                         score.alias("score"))
+    ), spark, "card_movements")
+    unusual = F.abs(F.col("movement") - F.col("card_mean")) / (F.col("card_std") + F.lit(1.0))
+    return taps.join(per_card, "card_number_var").select(
+        "uuid", "card_number_var", "tanggal", "movement", "card_taps", "card_mean", "card_std",
+        (unusual + F.abs(F.col("movement")) / F.lit(1000.0)).alias("score"))
 
 
+def balance_anomaly_scores(spark: SparkSession, sources: str) -> DataFrame:
+    """Every successful tap with a score of how unusual its balance movement is for the card.
+
+    The movement is balance before minus fare minus balance after, so zero when
+    the books balance. The feeds are cleaned once.
+    """
+    src = Sources(spark, sources)
+    movement = F.col("balance_before_int").cast("bigint") - F.col("fare_int") - F.col("balance_after_int")
+    taps = successful(clean_feeds(src.bus_taps, src.shelter_taps, DAILY_RUN)).select(
+        "uuid", "card_number_var", "tanggal", movement.alias("movement"))
+    return score_movements(_written(taps.where("card_number_var IS NOT NULL AND movement IS NOT NULL"), spark, "tap_movements"))

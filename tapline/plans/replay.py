@@ -1,28 +1,27 @@
 """Replays: daily runs over the month, as the schedule would have run them.
 
 A run on day D sees the feed rows inserted before D+1 00:00 (and, for a
-month replay, rows with no insert time). Each run's state is stored, so any
-run can be repeated from the state before it.
+month replay, rows with no insert time). A month replay stores what each run
+adds or changes, not the whole table, so the state after any run can be read
+back and the run repeated from it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapline import schemas
 from tapline.operators.conform import stamp_lineage
-from tapline.operators.dedup import keep_first
-from tapline.operators.merge import upsert
-from tapline.operators.summaries import successful, summarize
+from tapline.operators.dedup import first_inserted, keep_first
 from tapline.plans import daily
-from tapline.plans.cleaning import clean_feeds
+from tapline.plans.cleaning import stack_feeds, standardize
 from tapline.plans.loads import feeds_of, new_warehouse
 from tapline.plans.runs import RunStamp
+from tapline.session import fresh_folder
 from tapline.sources.tables import Sources
-from tapline.sources.warehouse import StateTable
 
 FIRST_DAY = dt.date(2025, 7, 1)
 LAST_DAY = dt.date(2025, 8, 6)
@@ -44,52 +43,82 @@ def next_midnight(day: dt.date) -> dt.datetime:
     return dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
 
 
-def replay_silver(silver: StateTable, bus: DataFrame, shelter: DataFrame, days: list[dt.date]) -> list[str]:
-    """Merge each day's visible clean batch into ``silver``, one stored state per run."""
-    states = []
-    for day in days:
-        stamp = RunStamp.scheduled(day)
-        cutoff = next_midnight(day)
-        batch = clean_feeds(visible_at(bus, cutoff, True), visible_at(shelter, cutoff, True), stamp)
-        merged = upsert(silver.read(), batch, schemas.SILVER_KEY, schemas.SILVER_UPDATABLE)
-        silver.write(merged, stamp.run_id, stamp.loaded_at)
-        states.append(silver.current())
-    return states
+def tap_changes(bus: DataFrame, shelter: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The cleaned taps that each run adds or changes; ``run`` is its place in ``days``.
+
+    A run updates a stored tap only when it sees an earlier-inserted copy than
+    those before. Copies turn up in the order of their insert times, so that
+    happens once at most, when the stored copy has no insert time. An update
+    keeps the columns that a merge may not touch; ``was_pelanggan`` is the flag
+    it replaces. One shuffle on uuid serves all runs.
+    """
+    run = F.greatest(F.lit(0), F.coalesce(F.datediff(F.to_date("insert_on_dtm"), F.lit(days[0])), F.lit(0)))
+    seen = standardize(stack_feeds(bus, shelter)).withColumn("run", run).where(F.col("run") < len(days))
+    fixed = [c for c in schemas.SILVER.fieldNames() if c not in [*schemas.SILVER_KEY, *schemas.SILVER_UPDATABLE]]
+    copies = Window.partitionBy("uuid")
+    by_run, by_insert = copies.orderBy("run", *first_inserted()), copies.orderBy(*first_inserted())
+    ranked = seen.withColumns({
+        "added": F.row_number().over(by_run) == 1,
+        "kept": F.row_number().over(by_insert) == 1,
+        "first_copy": F.first(F.struct("run", "is_pelanggan", *fixed)).over(by_run),
+    }).where(F.col("added") | (F.col("kept") & (F.col("run") > F.col("first_copy.run"))))
+    return ranked.select(
+        "uuid", *[F.col(f"first_copy.{c}").alias(c) for c in fixed], "lokasi_standardized", "is_pelanggan",
+        F.when(~F.col("added"), F.col("first_copy.is_pelanggan")).alias("was_pelanggan"), "run")
+
+
+def stored_changes(spark: SparkSession, sources: str, days: list[dt.date]) -> DataFrame:
+    """``tap_changes`` of the feeds, written with one partition per run."""
+    src = Sources(spark, sources)
+    path = fresh_folder(spark, "tap_changes")
+    changes = tap_changes(src.bus_taps, src.shelter_taps, days)
+    changes.write.partitionBy("run").parquet(path)
+    return spark.read.schema(changes.schema).parquet(path)
+
+
+def state_after(changes: DataFrame, days: list[dt.date], run: int) -> DataFrame:
+    """The cleaned taps as run number ``run`` left them; every tap carries that run's stamp."""
+    latest = keep_first(changes.where(F.col("run") <= run), schemas.SILVER_KEY, [F.col("run").desc()])
+    stamp = RunStamp.scheduled(days[run])
+    return stamp_lineage(latest, stamp.run_id, stamp.loaded_at).select(*schemas.SILVER.fieldNames())
 
 
 def replay_daily_runs(spark: SparkSession, sources: str) -> DataFrame:
     """The cleaned-tap table after replaying every daily merge of the month from empty."""
-    src = Sources(spark, sources)
-    wh = new_warehouse(spark, "replay_runs")
-    replay_silver(wh.silver, src.bus_taps, src.shelter_taps, run_days())
-    final = wh.silver.read()
-    daily.check_unique_key(schemas.SILVER_KEY)(final)
-    return final
+    days = run_days()
+    return state_after(stored_changes(spark, sources, days), days, len(days) - 1)
 
 
-def replay_daily_gold(spark: SparkSession, sources: str) -> DataFrame:
-    """The stored card-type summary after replaying every daily run of the month.
+def summary_after(changes: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The stored card-type summary after the last of the runs.
 
-    Each run's summary is recomputed over that run's stored cleaned taps. A
-    sequence of merges that overwrite recomputed groups and keep the others
-    leaves, for every group, the row of the last run that recomputed it; so
-    the runs' summaries are stacked and the latest row per group is kept in
-    one job instead of one merge per run.
+    Changed taps become additions to and removals from their group. Their
+    running totals are the group's measures after each run. A run recomputes
+    every group with a successful tap, so the group's stored row is that of the
+    last run before it ran empty for good, or of the last run.
     """
-    src = Sources(spark, sources)
-    wh = new_warehouse(spark, "replay_gold")
+    key = schemas.CARD_TYPE_KEY
+    change = F.coalesce(F.col("is_pelanggan"), F.lit(False)).cast("int") - F.coalesce(F.col("was_pelanggan"), F.lit(False)).cast("int")
+    per_run = changes.withColumn("change", change).where(F.col("change") != 0).groupBy(*key, "run").agg(
+        F.sum("change").alias("taps"), F.sum(F.col("change") * F.col("fare_int").cast("bigint")).alias("amount"),
+        F.sum(F.when(F.col("fare_int").isNotNull(), F.col("change"))).alias("priced"))
+    in_order = Window.partitionBy(*key).orderBy("run")
+    totals = per_run.select(
+        *key, "run", *[F.sum(c).over(in_order).alias(c) for c in ("taps", "amount", "priced")],
+        (F.lead("run", 1, len(days)).over(in_order) - 1).alias("last_run"))
+    latest = keep_first(totals.where(F.col("taps") > 0), key, [F.col("run").desc()])
+    stamps = [RunStamp.scheduled(day) for day in days]
+    runs = changes.sparkSession.createDataFrame(
+        [(i, s.run_id, s.loaded_at) for i, s in enumerate(stamps)], "last_run int, etl_run_id string, etl_loaded_at timestamp_ntz")
+    return latest.join(runs, "last_run").select(
+        *key, F.col("taps").alias("jumlah_pelanggan"), F.when(F.col("priced") > 0, F.col("amount")).alias("total_amount"),
+        "etl_run_id", "etl_loaded_at")
+
+
+def replay_daily_gold(spark: SparkSession, sources: str) -> DataFrame:
+    """The stored card-type summary after replaying every daily run of the month."""
     days = run_days()
-    states = replay_silver(wh.silver, src.bus_taps, src.shelter_taps, days)
-    parts = []
-    for i, (day, state) in enumerate(zip(days, states)):
-        stamp = RunStamp.scheduled(day)
-        card = summarize(successful(wh.silver.read(state)), schemas.CARD_TYPE_KEY)
-        parts.append(stamp_lineage(card, stamp.run_id, stamp.loaded_at).withColumn("run_seq", F.lit(i)))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    latest = keep_first(stacked, schemas.CARD_TYPE_KEY, [F.col("run_seq").desc()])
-    return latest.select(*schemas.BY_CARD_TYPE.fieldNames())
+    return summary_after(stored_changes(spark, sources, days), days)
 
 
 RUN_A = RunStamp.scheduled(dt.date(2025, 7, 23))

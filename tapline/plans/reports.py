@@ -50,15 +50,18 @@ def hourly_profile(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def card_activity(spark: SparkSession, sources: str) -> DataFrame:
-    """Per card; partial aggregation keeps the heaviest cards from landing in one task."""
+    """Per card; taps are first counted per card, day and card type, so no row is copied per distinct count."""
     taps = successful_taps(spark, sources).where(F.col("card_number_var").isNotNull())
-    return taps.groupBy("card_number_var").agg(
-        F.count(F.lit(1)).alias("taps"),
-        F.sum("fare_int").cast("bigint").alias("total_fare"),
-        F.countDistinct("tanggal").alias("active_days"),
-        F.min("waktu_transaksi").alias("first_tap"),
-        F.max("waktu_transaksi").alias("last_tap"),
-        F.countDistinct("card_type_var").alias("card_types"),
+    per_day = taps.groupBy("card_number_var", "tanggal", "card_type_var").agg(
+        F.count(F.lit(1)).alias("taps"), F.sum("fare_int").alias("fare"),
+        F.min("waktu_transaksi").alias("first_tap"), F.max("waktu_transaksi").alias("last_tap"))
+    return per_day.groupBy("card_number_var").agg(
+        F.sum("taps").alias("taps"),
+        F.sum("fare").cast("bigint").alias("total_fare"),
+        F.size(F.collect_set("tanggal")).cast("bigint").alias("active_days"),
+        F.min("first_tap").alias("first_tap"),
+        F.max("last_tap").alias("last_tap"),
+        F.size(F.collect_set("card_type_var")).cast("bigint").alias("card_types"),
     )
 
 
@@ -183,17 +186,18 @@ def approx_balance_quantiles(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def approx_top_cards(spark: SparkSession, sources: str, share: float = 0.001) -> DataFrame:
-    """Cards with at least ``share`` of all successful taps, with their tap counts.
+    """Cards with at least ``share`` of all successful taps, with estimated tap counts.
 
-    Counts per card come from a partially aggregated group-by, so a hot card
-    is combined map-side; the total is one scalar read back to the driver.
+    One pass with a frequent-items sketch of bounded size. Its counts are off
+    by less than a quarter of ``share``, so the cut at three quarters keeps
+    every such card and none with less than half of it.
     """
     taps = successful_taps(spark, sources).where(F.col("card_number_var").isNotNull())
-    per_card = taps.groupBy("card_number_var").agg(F.count(F.lit(1)).alias("n"))
-    total = per_card.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()["total"]
-    return per_card.where(F.col("n") >= F.lit(share * total)).select(
-        "card_number_var", F.col("n").cast("double").alias("est_taps")
-    )
+    sketch = F.expr(f"approx_top_k(card_number_var, {round(2 / share)}, {round(10 / share)})")
+    found = taps.agg(F.count(F.lit(1)).alias("total"), sketch.alias("top"))
+    return found.select("total", F.inline("top").alias("card_number_var", "n")).where(
+        F.col("n") >= F.lit(0.75 * share) * F.col("total")
+    ).select("card_number_var", F.col("n").cast("double").alias("est_taps"))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -292,18 +296,17 @@ def low_balance_cards(spark: SparkSession, sources: str) -> DataFrame:
     aggregated, so a heavy card is combined map-side); ties on the tap time
     take the lower balance.
     """
-    taps = successful_taps(spark, sources).where(
-        F.col("card_number_var").isNotNull() & F.col("tanggal").isNotNull()
-        & F.col("waktu_transaksi").isNotNull() & F.col("balance_after_int").isNotNull()
-    )
-    last = taps.groupBy("tanggal", "card_number_var").agg(
-        F.max_by("balance_after_int", F.struct(F.col("waktu_transaksi"), -F.col("balance_after_int"))).alias("balance")
-    )
-    floor = taps.where(F.col("fare_int") > 0).groupBy("tanggal").agg(F.min("fare_int").alias("lowest_fare"))
-    flagged = last.join(floor, "tanggal").where(F.col("balance") < F.col("lowest_fare"))
-    return flagged.groupBy("tanggal", "lowest_fare").agg(
-        F.count(F.lit(1)).alias("cards"), F.min("balance").alias("min_balance")
+    taps = successful_taps(spark, sources).where(F.col("tanggal").isNotNull())
+    per_card = taps.groupBy("tanggal", "card_number_var").agg(
+        F.max_by("balance_after_int", F.when(
+            F.col("waktu_transaksi").isNotNull() & F.col("balance_after_int").isNotNull(),
+            F.struct(F.col("waktu_transaksi"), -F.col("balance_after_int").cast("bigint")))).alias("balance"),
+        F.min(F.when(F.col("fare_int") > 0, F.col("fare_int"))).alias("lowest_fare"),
     )
+    floor = per_card.groupBy("tanggal").agg(F.min("lowest_fare").alias("lowest_fare"))
+    return per_card.drop("lowest_fare").join(floor, "tanggal").where(
+        F.col("card_number_var").isNotNull() & (F.col("balance") < F.col("lowest_fare"))
+    ).select("tanggal", "card_number_var", "balance", "lowest_fare")
 
 
 FREE_SERVICE_DAILY_SQL = f"""
@@ -313,13 +316,12 @@ SELECT tanggal, sumber, count(*) AS taps, count(*) FILTER (WHERE free_service_bo
 FROM ({_S}) GROUP BY tanggal, sumber
 """
 LOW_BALANCE_CARDS_SQL = f"""
-WITH t AS (SELECT * FROM ({_S}) WHERE card_number_var IS NOT NULL AND tanggal IS NOT NULL
-             AND waktu_transaksi IS NOT NULL AND balance_after_int IS NOT NULL),
+WITH t AS (SELECT * FROM ({_S}) WHERE tanggal IS NOT NULL),
 last AS (SELECT tanggal, card_number_var, balance_after_int AS balance FROM (
-  SELECT *, row_number() OVER (PARTITION BY tanggal, card_number_var ORDER BY waktu_transaksi DESC, balance_after_int ASC) AS rn FROM t)
+  SELECT *, row_number() OVER (PARTITION BY tanggal, card_number_var ORDER BY waktu_transaksi DESC, balance_after_int ASC) AS rn
+  FROM t WHERE card_number_var IS NOT NULL AND waktu_transaksi IS NOT NULL AND balance_after_int IS NOT NULL)
   WHERE rn = 1),
 low AS (SELECT tanggal, min(fare_int) AS lowest_fare FROM t WHERE fare_int > 0 GROUP BY tanggal)
-SELECT l.tanggal, w.lowest_fare, count(*) AS cards, min(l.balance) AS min_balance
+SELECT l.tanggal, l.card_number_var, l.balance, w.lowest_fare
 FROM last l JOIN low w ON w.tanggal = l.tanggal WHERE l.balance < w.lowest_fare
-GROUP BY l.tanggal, w.lowest_fare
 """

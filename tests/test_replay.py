@@ -36,6 +36,29 @@ def test_replay_equals_closed_form(spark, small_dir):
     assert normalized(got.collect()) == normalized(closed_form(spark, small_dir).collect())
 
 
+def _tap(uuid, inserted, status, fare=3500, card="a"):
+    row = {"uuid": uuid, "waktu_transaksi": dt.datetime(2025, 7, 1, 8), "no_body_var": "ABC12", "card_type_var": card,
+           "fare_int": fare, "gate_in_boo": True, "status_var": status, "insert_on_dtm": inserted}
+    return tuple(row.get(f.name) for f in schemas.BUS_TAPS.fields)
+
+
+def test_summary_keeps_groups_that_lost_their_last_tap(spark):
+    # Made-up taps: x succeeds until a timed copy that failed turns up on the third day; z turns up on the second.
+    third = dt.datetime(2025, 7, 3, 9)
+    bus = spark.createDataFrame([
+        _tap("x", None, "S", card="lost"), _tap("x", third, "F", card="other"),
+        _tap("y", dt.datetime(2025, 6, 1), "S", fare=None), _tap("z", dt.datetime(2025, 7, 2), "S", fare=2000),
+        _tap("late", dt.datetime(2025, 7, 9), "S")], schemas.BUS_TAPS)
+    shelter = spark.createDataFrame([], schemas.SHELTER_TAPS)
+    days = replay.run_days(dt.date(2025, 7, 1), dt.date(2025, 7, 4))
+    changes = replay.tap_changes(bus, shelter, days)
+    got = {r["card_type_var"]: (r["jumlah_pelanggan"], r["total_amount"], r["etl_run_id"][11:21])
+           for r in replay.summary_after(changes, days).collect()}
+    assert got == {"lost": (1, 3500, "2025-07-02"), "a": (2, 2000, "2025-07-04")}
+    states = [{r["uuid"]: r["is_pelanggan"] for r in replay.state_after(changes, days, run).collect()} for run in (0, 1, 2)]
+    assert states == [{"x": True, "y": True}, {"x": True, "y": True, "z": True}, {"x": False, "y": True, "z": True}]
+
+
 def test_visible_at():
     assert replay.next_midnight(dt.date(2025, 7, 31)) == dt.datetime(2025, 8, 1)
     assert len(replay.run_days()) == 37
