@@ -10,6 +10,9 @@ estimates the share of spans that two texts have in common.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -69,7 +72,18 @@ class PrefixHashes:
         return low
 
 
-def _fingerprints(part: TextSlice) -> list[str]:
+def _pieces(part: TextSlice) -> Iterator[TextSlice]:
+    """The slice itself, or a long text in pieces that share one byte less than a span."""
+    if part.rows > 1 or len(part.data) <= SLICE:
+        yield part
+        return
+    for a in range(0, len(part.data) - SPAN + 1, SLICE):
+        data = part.data[a: a + SLICE + SPAN - 1]
+        yield TextSlice(part.first_row, data, np.array([0, len(data)]))
+
+
+def _least_hashes(part: TextSlice) -> np.ndarray:
+    """The smallest span hash of every row in each hash range."""
     size = np.diff(part.offsets)
     count = np.where(size >= SPAN, size - SPAN + 1, np.minimum(size, 1))
     start = expand(part.offsets[:-1], count)
@@ -77,6 +91,11 @@ def _fingerprints(part: TextSlice) -> list[str]:
     value = mix(PrefixHashes(part).span(start, np.minimum(start + SPAN, part.offsets[row + 1])))
     least = np.full(part.rows * RANGES, 2**57 - 1, np.uint64)
     np.minimum.at(least, row * RANGES + (value % np.uint64(RANGES)).astype(np.int64), value >> np.uint64(7))
+    return least
+
+
+def _fingerprints(part: TextSlice) -> list[str]:
+    least = reduce(np.minimum, map(_least_hashes, _pieces(part)))
     kept = np.where(least == 2**57 - 1, 0, least % np.uint64(65_535) + np.uint64(1)).astype(">u2").reshape(part.rows, RANGES)
     return [x.tobytes().hex() for x in kept]
 
@@ -103,6 +122,18 @@ def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(2 * shared / (1 + shared), pa.float64())
 
 
+def _common_start(a: np.ndarray, b: np.ndarray) -> int:
+    """Bytes that two long texts have in common at their start, found block by block."""
+    most = min(len(a), len(b))
+    for done in range(0, most, SLICE):
+        size = min(SLICE, most - done)
+        both = np.concatenate([a[done: done + size], b[done: done + size]])
+        same = int(PrefixHashes(TextSlice(0, both, np.array([0, 2 * size]))).common_extension(*np.array([[0], [size], [size]]))[0])
+        if same < size:
+            return done + same
+    return most
+
+
 @arrow_udf(LongType())
 def common_prefix_bytes(a: pa.Array, b: pa.Array) -> pa.Array:
     """Bytes of UTF-8 that two texts have in common at their start; NULL counts as empty."""
@@ -111,5 +142,8 @@ def common_prefix_bytes(a: pa.Array, b: pa.Array) -> pa.Array:
     for part in slices(pc.binary_join_element_wise(first, second, pa.scalar("", pa.large_string())), SLICE):
         start, end = part.offsets[:-1], part.offsets[1:]
         middle = start + size[part.first_row: part.first_row + part.rows]
-        out.append(PrefixHashes(part).common_extension(start, middle, np.minimum(middle - start, end - middle)))
+        if part.rows == 1:
+            out.append(np.array([_common_start(part.data[: middle[0]], part.data[middle[0]:])]))
+        else:
+            out.append(PrefixHashes(part).common_extension(start, middle, np.minimum(middle - start, end - middle)))
     return pa.array(np.concatenate([np.zeros(0, np.int64), *out]), pa.int64())

@@ -4,6 +4,9 @@ import itertools
 
 import numpy as np
 
+import pyarrow as pa
+
+from tapline.llm import fingerprints
 from tapline.llm.fingerprints import common_prefix_bytes, fingerprint, likeness
 from tapline.llm.pagetext import extract_main_text, main_text, minimum_cut
 from tapline.llm.quality import fit_quality_model, score_quality
@@ -92,3 +95,12 @@ def test_fingerprints(spark):
         assert abs(r.like - (2 * len(both) / every if every else 1)) < 0.25
         assert (a != b) or (r.x == r.y and r.like == 1)
     assert len({r.x for r in found}) == len({r.a or "" for r in found})
+
+
+def test_long_texts_are_hashed_in_pieces(monkeypatch):
+    texts = pa.array(["ab cd é" * 90 + "x", "", "short", "q" * 13, "the end " * 70])
+    others = pa.array(["ab cd é" * 90 + "y", "a", "shore", "q" * 13, "the end " * 69 + "The"])
+    whole = fingerprint.func(texts).to_pylist()
+    monkeypatch.setattr(fingerprints, "SLICE", 64)
+    assert fingerprint.func(texts).to_pylist() == whole
+    assert common_prefix_bytes.func(texts, others).to_pylist() == [720, 0, 4, 13, 552]
