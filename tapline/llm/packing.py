@@ -5,7 +5,8 @@ are packed group by group with best-fit decreasing. A dual-feasible function
 gives a lower bound on the sequences that a group needs at all. What a group
 uses beyond its bound is its gap: groups with a gap give up their emptiest
 sequences, and the documents from all of them are mixed and packed again, until
-one group is left or no gap remains.
+one group is left or no gap remains. A group keeps the fuller half of its
+sequences, so each round at least halves the tokens that wait.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ PIECE_SCHEMA = "id long, piece int, start long, length long, ids binary"
 GROUP_ROWS = 16_000
 #: Emptiest sequences that a group gives up for each sequence of its gap.
 GIVEN_UP = 4
+#: Most equal items in a bin for which the lower bound rounds sizes.
+MOST_PARTS = 20
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -86,12 +89,18 @@ def least_bins(sizes: np.ndarray, capacity: int) -> float:
     For a threshold t, items over capacity - t count as a whole bin each, items
     under t as nothing and the others as their share of a bin. No packing can
     put more than 1 of that measure into a bin. The best t up to half a bin counts.
+    Likewise, at most k items over 1 / (k + 1) of a bin share one, so items count
+    as their size rounded down to such parts, each worth 1 / k; exact multiples
+    count as their share.
     """
     count = np.bincount(sizes, minlength=capacity + 1).astype(np.int64)
     items, volume = np.cumsum(count), np.cumsum(count * np.arange(capacity + 1))
     t = np.arange(capacity // 2 + 1)
     below = np.where(t > 0, volume[t - 1], 0)
-    return float(np.max(items[-1] - items[capacity - t] + (volume[capacity - t] - below) / capacity))
+    best = np.max(items[-1] - items[capacity - t] + (volume[capacity - t] - below) / capacity)
+    size, k = np.arange(capacity + 1), np.arange(1, MOST_PARTS + 1)[:, None]
+    parts, left = np.divmod((k + 1) * size, capacity)
+    return float(max(best, np.max(np.where(left == 0, size / capacity, parts / k) @ count)))
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, group_rows: int = GROUP_ROWS) -> DataFrame:
@@ -119,10 +128,10 @@ def _pack_groups(waiting: DataFrame, schema: StructType, capacity: int, groups:
         group, sizes = key[0].as_py(), table["length"].to_numpy()
         of, offset = best_fit_decreasing(sizes, capacity)
         filled = np.bincount(of, weights=sizes)
-        gap = len(filled) - least_bins(sizes, capacity)
+        gap = round(len(filled) - least_bins(sizes, capacity), 6)
         give = np.zeros(len(filled), bool)
         if groups > 1 and gap > 0:
-            give[np.argsort(filled, kind="stable")[: GIVEN_UP * int(np.ceil(gap))]] = True
+            give[np.argsort(filled, kind="stable")[: min(GIVEN_UP * int(np.ceil(gap)), len(filled) // 2)]] = True
             give &= filled < capacity
         sequence = (level << 56) | (group << 28) | of
         return (table.drop_columns(["group"]).append_column("sequence_id", pa.array(sequence, pa.int64()))

@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 
+from tapline.llm import packing
 from tapline.llm.lengths import length_histogram, totals_by_limit
 from tapline.llm.packing import best_fit_decreasing, least_bins, pack, token_pieces
 from tests.llm.helpers import frame, odd_documents, order
@@ -61,6 +62,19 @@ def test_packing_is_gapless_and_close_to_the_bound(spark, group_rows):
     assert len(sequences) <= 1.02 * least_bins(sizes, 100) + 1
 
 
+@pytest.mark.parametrize("bound", [least_bins, lambda sizes, capacity: 0.0])
+def test_packing_ends_when_sequences_stay_partly_empty(spark, monkeypatch, bound):
+    monkeypatch.setattr(packing, "least_bins", bound)
+    pieces = spark.createDataFrame([(i, 35) for i in range(200)], "id long, length long")
+    found = pack(pieces, capacity=100, group_rows=50).groupBy("sequence_id").count().collect()
+    assert sum(r["count"] for r in found) == 200 and max(r["count"] for r in found) == 2
+    assert len(found) <= 110
+
+
+def test_bound_is_exact_for_equal_items():
+    assert [round(least_bins(np.full(60, size), 100), 6) for size in (51, 50, 35, 26, 20)] == [60, 30, 30, 20, 12]
+
+
 def test_bound_never_exceeds_a_packing():
     rng = np.random.default_rng(2)
     for _ in range(200):
