@@ -3,12 +3,14 @@
 Numbers, units and names are replaced by typed placeholders ("slots"). Windows
 of the resulting templates are hashed and joined between documents and benchmark
 items. A leak must also fill the slots consistently: whoever is Ann in the item
-is the same other name throughout the document.
+is the same other name throughout the document. A capitalised word that opens a
+sentence may be a name or not, so windows with one are read both ways.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +47,8 @@ def _word_keys(values: list[str]) -> np.ndarray:
 _UNIT_KEYS, _NUMBER_KEYS = _word_keys(UNITS), _word_keys(NUMBERS)
 
 
-def templates(part: TextSlice) -> tuple[Words, np.ndarray]:
-    """The slice's words with slots replaced by their type, and every word's own hash."""
+def templates(part: TextSlice) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The slice's words with slots replaced by their type, the same with capitalised openers as names, and every word's own hash."""
     start, end = word_spans(part)
     data, first, last = part.data, start.copy(), end.copy()
     for _ in range(3):
@@ -62,36 +64,41 @@ def templates(part: TextSlice) -> tuple[Words, np.ndarray]:
     breaks = np.concatenate([[0], np.cumsum(data == 10)])
     opens[1:] = _STOP[data[end[:-1] - 1]] | (breaks[start[1:]] > breaks[end[:-1]])
     opens[found.first[:-1][found.first[:-1] < len(value)]] = True
-    name = _CAPITAL[data[first]] & ~opens & ~number
-    typed = np.select([number, unit, name], [NUMBER, UNIT, NAME], value)
-    return Words(typed, found.first, start, end), value
+    capital = _CAPITAL[data[first]]
+    typed, loose = (np.select([number, unit, name], [NUMBER, UNIT, NAME], value) for name in (capital & ~opens, capital))
+    return Words(typed, found.first, start, end), loose, value
+
+
+def _entries(ids: pa.Array, part: TextSlice, found: Words, value: np.ndarray, start: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
+    """(id, at, key, slots) of the windows of eight words from ``start``."""
+    slot = found.hashes <= NAME
+    held = np.concatenate([[0], np.cumsum(slot)])
+    count = held[start + WINDOW] - held[start]
+    at = np.flatnonzero(slot)[expand(held[start], count)]
+    row = found.row[start]
+    entries = pa.StructArray.from_arrays([pa.array(at - np.repeat(start, count), pa.int32()),
+                                          pa.array(value[at].view(np.int64), pa.int64())], ["place", "value"])
+    return pa.RecordBatch.from_arrays(
+        [ids.take(pa.array(part.first_row + row)), pa.array(start - found.first[row], pa.int64()), pa.array(key.view(np.int64), pa.int64()),
+         pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32()), entries)],
+        ["id", "at", "key", "slots"])
 
 
 def _template_windows(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
-    """(id, at, key, slots) of every window; only those in the filter if one is given."""
+    """(id, at, key, slots) of every window with enough literal words, or of those in the filter if one is given."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
-                found, value = templates(part)
-                start, key = windows(found, WINDOW)
-                slot = found.hashes <= NAME
-                held = np.concatenate([[0], np.cumsum(slot)])
-                keep = held[start + WINDOW] - held[start] <= WINDOW - LEAST_LITERAL
-                if wanted is not None:
-                    keep &= wanted[key >> np.uint64(64 - FILTER_BITS)]
-                start, key = start[keep], key[keep]
-                places = np.flatnonzero(slot)
-                count = held[start + WINDOW] - held[start]
-                at = places[expand(held[start], count)]
-                row = found.row[start]
-                entries = pa.StructArray.from_arrays([pa.array(at - np.repeat(start, count), pa.int32()),
-                                                      pa.array(value[at].view(np.int64), pa.int64())], ["place", "value"])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(part.first_row + row)), pa.array(start - found.first[row], pa.int64()),
-                     pa.array(key.view(np.int64), pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32()), entries)],
-                    ["id", "at", "key", "slots"])
+                found, loose, value = templates(part)
+                held = np.concatenate([[0], np.cumsum(found.hashes <= NAME)])
+                opened = np.concatenate([[0], np.cumsum(found.hashes != loose)])
+                for reading in (found, replace(found, hashes=loose)):
+                    start, key = windows(reading, WINDOW)
+                    keep = held[start + WINDOW] - held[start] <= WINDOW - LEAST_LITERAL if wanted is None else wanted[key >> np.uint64(64 - FILTER_BITS)]
+                    if reading is not found:
+                        keep &= opened[start + WINDOW] > opened[start]
+                    yield _entries(batch.column(0), part, reading, value, start[keep], key[keep])
 
     return texts.mapInArrow(find, _FOUND)
 

@@ -30,6 +30,17 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert find_leaks(frame(spark, rows), items.limit(0)).count() == 0
 
 
+def test_leaks_with_other_names_at_sentence_starts(spark):
+    # Made-up word problems.
+    twice = "Anna has 12 apples. Anna gives 5 apples to Ben. Ben eats 2 apples. How many apples does Anna have left?"
+    once = "Anna has 12 apples in a basket. She gives 5 of them to a friend. How many apples are left?"
+    renamed = lambda text: text.replace("Anna", "Carla").replace("Ben", "Otto").replace("12", "30")
+    items = spark.createDataFrame([(1, twice), (2, once)], "item_id long, text string")
+    rows = [(1, renamed(twice)), (2, "The Carla of old. " + renamed(once)), (3, twice.replace(" ", "\n")), (4, "How many apples does Anna have?")]
+    found = {(r.id, r.item_id): r.coverage for r in find_leaks(frame(spark, rows), items).collect()}
+    assert found == {(1, 1): 1, (2, 2): 1, (3, 1): 1}
+
+
 def test_replies_are_linked_and_quotations_removed(spark):
     rows = [(1, 0, "Hello all.\nA question?"), (1, 1, "Someone wrote:\n> Hello all.\n> A  QUESTION?\n\nAn answer."),
             (1, 2, "> > A question?\n> An answer.\nThanks."), (1, 3, "> A question?\nMe too."), (1, 4, "> never written\nWhat?"),
