@@ -4,7 +4,8 @@ Numbers, units and names are replaced by typed placeholders ("slots"). Windows
 of the resulting templates are hashed and joined between documents and benchmark
 items. A leak must also fill the slots consistently: whoever is Ann in the item
 is the same other name throughout the document. A capitalised word that opens a
-sentence may be a name or not, so windows with one are read both ways.
+sentence may be a name or not, so windows with one are read both ways. Items
+that are too short, or mostly slots, are looked for word for word instead.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ _PUNCTUATION = np.isin(np.arange(256), np.frombuffer(b"""!"#%&'()*+,-./:;<=>?@[\
 _DIGIT = np.isin(np.arange(256), np.frombuffer(b"0123456789$", np.uint8))
 _CAPITAL = np.isin(np.arange(256), np.arange(65, 91))
 _STOP = np.isin(np.arange(256), np.frombuffer(b".!?:", np.uint8))
-_FOUND = "id long, at long, key long, slots array<struct<place:int,value:long>>"
+_FOUND = "id long, at long, key long, exact int, slots array<struct<place:int,value:long>>"
 
 
 def _word_keys(values: list[str]) -> np.ndarray:
@@ -69,61 +70,103 @@ def templates(part: TextSlice) -> tuple[Words, np.ndarray, np.ndarray]:
     return Words(typed, found.first, start, end), loose, value
 
 
-def _entries(ids: pa.Array, part: TextSlice, found: Words, value: np.ndarray, start: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
-    """(id, at, key, slots) of the windows of eight words from ``start``."""
+def _entries(ids: pa.Array, part: TextSlice, found: Words, value: np.ndarray, start: np.ndarray, key: np.ndarray, at: np.ndarray,
+             exact: int = 0) -> pa.RecordBatch:
+    """Rows of ``_FOUND`` for the windows from ``start``; ``exact`` is the size of those without slots."""
     slot = found.hashes <= NAME
     held = np.concatenate([[0], np.cumsum(slot)])
-    count = held[start + WINDOW] - held[start]
-    at = np.flatnonzero(slot)[expand(held[start], count)]
-    row = found.row[start]
-    entries = pa.StructArray.from_arrays([pa.array(at - np.repeat(start, count), pa.int32()),
-                                          pa.array(value[at].view(np.int64), pa.int64())], ["place", "value"])
+    count = held[start + (exact or WINDOW)] - held[start]
+    place = np.flatnonzero(slot)[expand(held[start], count)]
+    entries = pa.StructArray.from_arrays([pa.array(place - np.repeat(start, count), pa.int32()),
+                                          pa.array(value[place].view(np.int64), pa.int64())], ["place", "value"])
     return pa.RecordBatch.from_arrays(
-        [ids.take(pa.array(part.first_row + row)), pa.array(start - found.first[row], pa.int64()), pa.array(key.view(np.int64), pa.int64()),
+        [ids.take(pa.array(part.first_row + found.row[start])), pa.array(at, pa.int64()), pa.array(key.view(np.int64), pa.int64()),
+         pa.array(np.full(len(start), exact), pa.int32()),
          pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32()), entries)],
-        ["id", "at", "key", "slots"])
+        ["id", "at", "key", "exact", "slots"])
 
 
-def _template_windows(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
-    """(id, at, key, slots) of every window with enough literal words, or of those in the filter if one is given."""
+def _readings(part: TextSlice) -> tuple[list[tuple[Words, np.ndarray, np.ndarray]], Words]:
+    """The windows (words, start, key) of both readings of the templates, and the words as they stand."""
+    found, loose, value = templates(part)
+    opened = np.concatenate([[0], np.cumsum(found.hashes != loose)])
+    other = replace(found, hashes=loose)
+    start, key = windows(other, WINDOW)
+    differs = opened[start + WINDOW] > opened[start]
+    return [(found, *windows(found, WINDOW)), (other, start[differs], key[differs])], replace(found, hashes=value)
+
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    """Windows with enough literal words, numbered in text order; those of the words themselves for items without any."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
-                found, loose, value = templates(part)
+                readings, plain = _readings(part)
+                found, every, _ = readings[0]
                 held = np.concatenate([[0], np.cumsum(found.hashes <= NAME)])
-                opened = np.concatenate([[0], np.cumsum(found.hashes != loose)])
-                for reading in (found, replace(found, hashes=loose)):
-                    start, key = windows(reading, WINDOW)
-                    keep = held[start + WINDOW] - held[start] <= WINDOW - LEAST_LITERAL if wanted is None else wanted[key >> np.uint64(64 - FILTER_BITS)]
-                    if reading is not found:
-                        keep &= opened[start + WINDOW] > opened[start]
-                    yield _entries(batch.column(0), part, reading, value, start[keep], key[keep])
+                usable = np.zeros(len(plain.hashes) + 1, bool)
+                usable[every] = held[every + WINDOW] - held[every] <= WINDOW - LEAST_LITERAL
+                number = np.concatenate([[0], np.cumsum(usable)])
+                for reading, start, key in readings:
+                    start, key = start[usable[start]], key[usable[start]]
+                    at = number[start] - number[plain.first[plain.row[start]]]
+                    yield _entries(batch.column(0), part, reading, plain.hashes, start, key, at)
+                size = np.minimum(np.diff(plain.first), WINDOW)
+                size[number[plain.first[1:]] > number[plain.first[:-1]]] = 0
+                for exact in np.unique(size[size > 0]).tolist():
+                    start, key = windows(plain, exact)
+                    keep = size[plain.row[start]] == exact
+                    start, key = start[keep], key[keep]
+                    yield _entries(batch.column(0), part, plain, plain.hashes, start, key, start - plain.first[plain.row[start]], exact)
+
+    return items.mapInArrow(find, _FOUND)
+
+
+def _text_windows(texts: DataFrame, wanted: np.ndarray, sizes: list[int]) -> DataFrame:
+    """Windows in the filter: of the templates, and of the words themselves in the given sizes."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(1)):
+                readings, plain = _readings(part)
+                tried = [(*r, 0) for r in readings] + [(plain, *windows(plain, size), size) for size in sizes]
+                for reading, start, key, exact in tried:
+                    keep = wanted[key >> np.uint64(64 - FILTER_BITS)]
+                    start, key = start[keep], key[keep]
+                    yield _entries(batch.column(0), part, reading, plain.hashes, start, key, start - plain.first[plain.row[start]], exact)
 
     return texts.mapInArrow(find, _FOUND)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-               item_text_col: str = "text", least_coverage: float = 0.5, least_consistency: float = 0.8) -> DataFrame:
+               item_text_col: str = "text", least_coverage: float = 0.5, least_consistency: float = 0.8,
+               least_run: int = 25) -> DataFrame:
     """Documents that hold a benchmark item, word for word or with other numbers, units or names.
 
     One row per ``id`` and ``item_id``: ``coverage``, the share of the item's
     template windows found, and ``consistency``, the share of slot fillings that
     agree with the most common filling of that slot value (1 without slots).
-    Clean documents have no row. Texts under eight words, NULL texts and NULL
-    ids cannot match. Rows that share an id are one document.
+    A document counts from ``least_coverage`` on, or if it holds ``least_run``
+    windows of the item in a row, however long the item is. Items under eight
+    words, and those with too few words beside their slots, count only word for
+    word. Clean documents have no row. Texts without words and NULL ids cannot
+    match. Rows that share an id are one document.
     """
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").alias("text")).where("id is not null")
     items = benchmark.select(benchmark[item_col].cast("long").alias("id"), benchmark[item_text_col].cast("string").alias("text"))
-    known = _template_windows(items.where("id is not null"), None).select(
-        F.col("id").alias("item_id"), F.col("at").alias("item_at"), "key", F.col("slots").alias("item_slots"))
+    known = _item_windows(items.where("id is not null")).select(
+        F.col("id").alias("item_id"), F.col("at").alias("item_at"), "key", "exact", F.col("slots").alias("item_slots"))
     prefix = F.shiftrightunsigned("key", 64 - FILTER_BITS).cast("int").alias("prefix")
     wanted = np.zeros(2**FILTER_BITS, bool)
-    wanted[known.select(prefix).distinct().toArrow()["prefix"].to_numpy()] = True
-    hits = _template_windows(texts, wanted).join(known, "key")
+    filters = known.select(prefix, "exact").distinct().toArrow()
+    wanted[filters["prefix"].to_numpy()] = True
+    sizes = sorted(set(filters["exact"].to_pylist()) - {0})
+    hits = _text_windows(texts, wanted, sizes).join(known, ["key", "exact"])
     size = known.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
-    covered = hits.groupBy("id", "item_id").agg(F.countDistinct("item_at").alias("found")).join(size, "item_id")
-    covered = covered.withColumn("coverage", F.col("found") / F.col("windows")).where(F.col("coverage") >= least_coverage)
+    covered = hits.groupBy("id", "item_id").agg(F.sort_array(F.collect_set("item_at")).alias("found")).join(size, "item_id")
+    in_a_row = F.exists(F.transform("found", lambda at, i: F.get("found", i + (least_run - 1)) == at + (least_run - 1)), lambda run: F.coalesce(run, F.lit(False)))
+    covered = covered.withColumn("coverage", F.size("found") / F.col("windows")).where((F.col("coverage") >= least_coverage) | in_a_row)
     both = F.zip_with("slots", "item_slots", lambda a, b: F.struct(a["value"].alias("value"), b["value"].alias("item_value")))
     filled = hits.select("id", "item_id", F.inline(both))
     agreed = (filled.groupBy("id", "item_id", "item_value", "value").count().groupBy("id", "item_id", "item_value")

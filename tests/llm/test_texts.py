@@ -41,6 +41,17 @@ def test_leaks_with_other_names_at_sentence_starts(spark):
     assert found == {(1, 1): 1, (2, 2): 1, (3, 1): 1}
 
 
+def test_leaks_of_short_items_sums_and_parts_of_long_items(spark):
+    # Made-up items; the long one has 100 different words.
+    long = [a + b for a in "bcdfghklmn" for b in ("a", "e", "i", "o", "u", "an", "en", "in", "on", "un")]
+    items = spark.createDataFrame([(1, "Evaluate 3 + 5 * 2 - 4 + 6 - 1"), (2, "Who wrote Faust?"), (3, " ".join(long)), (4, "?"), (5, "")],
+                                  "item_id long, text string")
+    rows = [(1, "Now evaluate 3 + 5 * 2 - 4 + 6 - 1 at once."), (2, "Evaluate 7 + 1 * 9 - 2 + 3 - 8"), (3, "He asked: who wrote Faust? Nobody knew."),
+            (4, "Who wrote Emma?"), (5, "So " + " ".join(long[30:75]) + " it goes"), (6, " and so on ".join([" ".join(long[k: k + 15]) for k in (0, 40, 80)]))]
+    found = find_leaks(frame(spark, rows), items).collect()
+    assert {(r.id, r.item_id) for r in found} == {(1, 1), (3, 2), (5, 3)}
+
+
 def test_replies_are_linked_and_quotations_removed(spark):
     rows = [(1, 0, "Hello all.\nA question?"), (1, 1, "Someone wrote:\n> Hello all.\n> A  QUESTION?\n\nAn answer."),
             (1, 2, "> > A question?\n> An answer.\nThanks."), (1, 3, "> A question?\nMe too."), (1, 4, "> never written\nWhat?"),
