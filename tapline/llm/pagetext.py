@@ -10,7 +10,7 @@ are told apart. The cheapest labelling is a minimum cut, found by maximum flow.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -27,16 +27,20 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements and roles that hold something other than the page's own text.
-ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "fieldset", "navigation", "banner",
+ASIDE = {"nav", "footer", "aside", "menu", "dialog", "button", "select", "textarea", "fieldset", "navigation", "banner",
          "contentinfo", "complementary", "search", "alert", "alertdialog", "menubar", "toolbar"}
 #: Words in class and id names with the same meaning.
 ASIDE_NAMES = re.compile(
     r"(?i)(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|notification|alert|popup|modal|overlay|"
     r"nav\w*|menu|breadcrumbs?|pagination|pager|toolbar|footer|site-?header|page-?header|masthead|topbar|side-?bar|widget|related|"
-    r"recommend\w*|comments?|comment-\w+|disqus\w*|replies|reader-?\w*|share|sharing|social|subscribe|newsletter|signup|login|search)(?![a-z])")
+    r"recommend\w*|share|sharing|social|subscribe|newsletter|signup|login|search)(?![a-z])")
+#: The same for readers' comments, which may be longer than the page's own text.
+COMMENT_NAMES = re.compile(r"(?i)(?<![a-z])(comments?|comment-\w+|disqus\w*|replies|reader-?\w*)(?![a-z])")
 MAIN = {"article", "main"}
 #: Costs are whole numbers, so flows are exact.
 STRONG, ADJACENT, SAME_PARENT = 40, 1, 3
+#: Shares of the page's text from which a form or named element is a wrapper around the page, and an article inside one is the page's own.
+WRAPPER_SHARE, ARTICLE_SHARE = 0.5, 0.25
 
 
 @dataclass
@@ -47,6 +51,7 @@ class Block:
     aside: bool
     main: bool
     heading: bool
+    wrappers: tuple[int, ...] = ()  # forms and elements named like an aside around it; articles as negative numbers
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -60,7 +65,7 @@ class _Reader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, element number, aside, main
+        self.open: list[tuple[str, int, bool, bool, tuple[int, ...]]] = [("", 0, False, False, ())]  # tag, element number, aside, main, wrappers
         self.blocks: list[Block] = []
         self.fresh, self.elements, self.silent, self.links = True, 0, 0, 0
 
@@ -72,16 +77,22 @@ class _Reader(HTMLParser):
             self.blocks[-1].parts.append(" ")
         if tag in VOID:
             return
-        _, _, aside, main = self.open[-1]
+        _, _, aside, main, wrappers = self.open[-1]
+        self.elements += 1
         if tag not in ("html", "body"):
             given = {k: v or "" for k, v in attrs}
             names = "" if tag == "main" else f"{given.get('class', '')} {given.get('id', '')}"
             aside = (aside or tag in ASIDE or given.get("role", "").lower() in ASIDE or (tag == "header" and not main)
                      or "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
-                     or bool(ASIDE_NAMES.search(names)))
+                     or bool(COMMENT_NAMES.search(names)))
+            if tag == "main" or given.get("role", "") == "main":
+                wrappers = (-self.elements,)
+            elif tag == "article":
+                wrappers += (-self.elements,)
+            if tag == "form" or ASIDE_NAMES.search(names):
+                wrappers += (self.elements,)
             main = main or tag in MAIN or given.get("role", "") in MAIN
-        self.elements += 1
-        self.open.append((tag, self.elements, aside, main))
+        self.open.append((tag, self.elements, aside, main, wrappers))
         self.silent += tag in SILENT
         self.links += tag == "a"
 
@@ -111,7 +122,8 @@ class _Reader(HTMLParser):
         if self.fresh:
             holder = next(x for x in reversed(self.open) if x[0] not in INLINE)
             parent = next((x for x in reversed(self.open[: self.open.index(holder)]) if x[0] not in INLINE), holder)
-            self.blocks.append(Block(parent[1], *self.open[-1][2:], re.fullmatch("h[1-6]", holder[0]) is not None))
+            _, _, aside, main, wrappers = self.open[-1]
+            self.blocks.append(Block(parent[1], aside, main, re.fullmatch("h[1-6]", holder[0]) is not None, wrappers))
             self.fresh = False
         self.blocks[-1].parts.append(data)
         self.blocks[-1].linked += len(data.strip()) if self.links else 0
@@ -121,7 +133,29 @@ def blocks_of(html: str) -> list[Block]:
     reader = _Reader()
     reader.feed(re.sub(r"</?[a-zA-Z!][^<>]*$", "", html))  # a page may break off within a tag
     reader.close()
-    return [b for b in reader.blocks if b.text]
+    found = [b for b in reader.blocks if b.text]
+    _weigh_wrappers(found)
+    return found
+
+
+def _weigh_wrappers(blocks: list[Block]) -> None:
+    """Mark blocks in forms and elements named like an aside, unless those hold most of the page's text, and its article if it has one.
+
+    An article of its own is never marked for what is around it. Linked text does not count.
+    """
+    held: Counter[int] = Counter()
+    for block in blocks:
+        held.update(dict.fromkeys((0, *block.wrappers), 0 if block.aside else max(0, len(block.text) - block.linked)))
+    articles = {k for k in held if k < 0 and held[k] >= ARTICLE_SHARE * held[0] > 0}
+    around = {k for b in blocks for i, article in enumerate(b.wrappers) if article in articles for k in b.wrappers[:i]}
+    for block in blocks:
+        inside = False
+        for k in block.wrappers:
+            if k > 0:
+                inside |= held[k] <= WRAPPER_SHARE * held[0] or (bool(articles) and k not in around)
+            elif k in articles:
+                inside = False
+        block.aside |= inside
 
 
 def label_costs(block: Block) -> tuple[int, int]:

@@ -91,6 +91,21 @@ def test_page_text(spark):
     assert found == {1: text, 2: "", 3: "", 4: "", 5: "", 6: "\n".join(["Word."] * 3000)}
 
 
+def test_page_text_inside_wrappers():
+    text = "A title\nA first paragraph, which says what this page is about.\nA second one, which is nearly as long as the first."
+    title, *others = text.split("\n")
+    own = f"<h1>{title}</h1>" + "".join(f"<p>{p}</p>" for p in others)
+    menu, side = '<nav><a href="/">Home</a></nav>', '<div class="sidebar"><p>Our shop has new books, and they are cheap.</p></div>'
+    comments = '<div class="comments"><article><p>' + "I liked this text, thank you very much for it! " * 9 + "</p></article></div>"
+    notice = '<div class="consent"><p>' + "We would like to store data on your device. " * 5 + "</p></div>"
+    for page in (f'<form action="/page.aspx">{menu}<div>{own}</div>{side}</form>', f'<form>{menu}<article>{own}</article>{side}{comments}</form>',
+                 f'<div class="content-sidebar-wrap"><main>{own}</main>{side}</div>{comments}', f'<div class="layout has-sidebar">{own}{side}</div>',
+                 f'<div class="content-sidebar-wrap"><article>{own}</article>{side}</div>{notice}'):
+        assert main_text(f"<body>{page}<footer>All rights reserved.</footer></body>") == text
+    related = '<div class="related"><article><h2>Another text</h2><p>It is short.</p></article></div>'
+    assert main_text(f"<body><div>{own}</div>{related}</body>") == text
+
+
 def test_quality_on_held_out_documents(spark):
     good = [(i, t) for i, t in enumerate(x for s in range(4) for _, x in odd_documents(s) if x and len(x) < 2000)]
     bad = [(1000 + i, " | ".join(t.split()[::2]) + "!!") for i, t in good]
