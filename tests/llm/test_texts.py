@@ -63,6 +63,17 @@ def test_replies_are_linked_and_quotations_removed(spark):
         (2, None, "No order", None, None, 0)])
 
 
+def test_repeated_answers_are_told_apart(spark):
+    # Made-up chat turns.
+    rows = [(1, 0, "Is it done?"), (1, 1, "> Is it done?\nYes."), (1, 2, "And tested?"), (1, 3, "> And tested?\nYes."), (1, 4, "> Yes.\nGood."),
+            (1, 5, "They wrote:\n> Someone wrote:\n> > Is it done?\n> Yes.\nSince when?"), (1, 6, "Yes.")]
+    rows += [(2, k, "> Same.\nSame." if k else "Same.") for k in range(300)]
+    found = link_replies(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
+    parents = {(r.group, r.order): r.parent for r in found}
+    assert [parents[1, k] for k in range(7)] == [None, 0, None, 2, 3, 1, None]
+    assert [parents[2, k] for k in range(300)] == [None, *range(299)]
+
+
 def test_long_reply_chains_reach_their_root(spark):
     rows = [(1, k, f"line {k}" if k == 0 else f"> line {k - 1}\nline {k}") for k in range(40)]
     found = link_replies(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
