@@ -55,7 +55,7 @@ def _earlier_authors(passages: DataFrame) -> DataFrame:
     many tasks; each range then learns what the ranges before it hold.
     """
     key = ["group", "kind", "key"]
-    dealt = stored(passages.repartitionByRange(*key, "order").withColumn("range", F.spark_partition_id()), "passages")
+    dealt = stored(passages.repartitionByRange(*key, "order").withColumn("range", F.spark_partition_id()), "ranges")
     author = F.when(F.col("level") == 0, F.col("order"))
     before = Window.partitionBy(*key, "range").orderBy("order").rangeBetween(Window.unboundedPreceding, -1)
     near = dealt.select("*", F.min(author).over(before).alias("near_first"), F.max(author).over(before).alias("near_latest")).where("level > 0")
@@ -89,7 +89,7 @@ def link_replies(messages: DataFrame, group_col: str = "conv_id", order_col: str
                            (F.struct(*rest) if rest else F.lit(None).cast("struct<none:int>")).alias("rest"))
     rows = rows.withColumn("own", _own_lines(F.col("lines")))
     keyed = rows.where(F.col("group").isNotNull() & F.col("order").isNotNull())
-    authors = _earlier_authors(_passages(keyed)).where("latest is not null")
+    authors = _earlier_authors(stored(_passages(keyed), "passages")).where("latest is not null")
     candidates = F.when(F.col("kind") < 2, F.array("latest")).otherwise(F.array_distinct(F.array("first", "latest")))
     votes = authors.select("group", "order", "level", "kind", F.explode(candidates).alias("author")).groupBy("group", "order", "level", "kind", "author").count()
     parents = votes.groupBy("group", "order").agg(
