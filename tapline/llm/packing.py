@@ -124,6 +124,11 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_rows: int = GROUP_ROWS)
 
 
 def _pack_groups(waiting: DataFrame, schema: StructType, capacity: int, groups: int, level: int) -> DataFrame:
+    """Deal the pieces to groups in turn by falling length, so that all groups get the same mix of lengths.
+
+    The pieces are sorted over all partitions; equal lengths spread over several.
+    """
+
     def work(key: tuple, table: pa.Table) -> pa.Table:
         group, sizes = key[0].as_py(), table["length"].to_numpy()
         of, offset = best_fit_decreasing(sizes, capacity)
@@ -134,8 +139,14 @@ def _pack_groups(waiting: DataFrame, schema: StructType, capacity: int, groups:
             give[np.argsort(filled, kind="stable")[: min(GIVEN_UP * int(np.ceil(gap)), len(filled) // 2)]] = True
             give &= filled < capacity
         sequence = (level << 56) | (group << 28) | of
-        return (table.drop_columns(["group"]).append_column("sequence_id", pa.array(sequence, pa.int64()))
+        return (table.append_column("sequence_id", pa.array(sequence, pa.int64()))
                 .append_column("offset", pa.array(offset, pa.int64())).append_column("given_up", pa.array(give[of], pa.bool_())))
 
-    dealt = waiting.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-    return dealt.groupBy("group").applyInArrow(work, schema)
+    pieces = waiting.select(F.struct(*waiting.columns).alias("piece"), F.monotonically_increasing_id().alias("row"))
+    ranked = pieces.orderBy(F.desc("piece.length"), "row") if groups > 1 else pieces
+    dealt = ranked.select(F.pmod(F.monotonically_increasing_id(), F.lit(groups)).alias("group"), "piece")
+
+    def unwrapped(key: tuple, table: pa.Table) -> pa.Table:
+        return work(key, pa.Table.from_struct_array(table["piece"]))
+
+    return dealt.groupBy("group").applyInArrow(unwrapped, schema)

@@ -11,7 +11,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
 
 from tapline.llm.words import TextSlice, expand, hash_spans, slices, word_spans
 
@@ -43,6 +42,8 @@ class WordEncoder:
     """Encodes slices of texts; known words are looked up by their 64-bit hash."""
 
     def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer  # only needed where texts are encoded
+
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self._forget()
 

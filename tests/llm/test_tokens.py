@@ -51,7 +51,7 @@ def test_length_totals(spark, vocabulary, encoded):
 @pytest.mark.parametrize("group_rows", [50, 10_000])
 def test_packing_is_gapless_and_close_to_the_bound(spark, group_rows):
     sizes = np.random.default_rng(1).integers(1, 101, 1500)
-    pieces = spark.createDataFrame([(i, int(s), 3) for i, s in enumerate(sizes)], "id long, length long, offset long")
+    pieces = spark.createDataFrame([(i, int(s), 3, "x") for i, s in enumerate(sizes)], "id long, length long, offset long, group string")
     sequences = {}
     for r in pack(pieces, capacity=100, group_rows=group_rows).collect():
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
