@@ -15,6 +15,8 @@ from tapline.functions.text import trim_key
 # 'yyyy-MM-dd HH:mm:ss' with a space or 'T' between date and time and an
 # optional fraction of a second.
 ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
+# Month, day and four-digit year; ASCII digits only.
+MONTH_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # Numbers with an optional sign: whole ones, also written with zeros behind the
 # point, and those with another digit there.
 WHOLE_PATTERN = r"^[+-]?(\d+(\.0*)?|\.0+)\z"
@@ -33,7 +35,8 @@ def parse_iso_timestamp(c: Column | str) -> Column:
 
 def parse_month_first_date(c: Column | str) -> Column:
     """Parse ``M/d/yyyy`` (one- or two-digit month and day) to a date; else NULL."""
-    return F.try_to_date(_col(c), "M/d/yyyy")
+    text = _col(c)
+    return F.when(text.rlike(MONTH_FIRST_PATTERN), F.try_to_date(text, "M/d/yyyy"))
 
 
 def service_date(c: Column | str) -> Column:

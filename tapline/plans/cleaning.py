@@ -75,12 +75,6 @@ def normalize_body_number(spark: SparkSession, sources: str) -> DataFrame:
     return counts.select("no_body_var", normalize_identifier("no_body_var").alias("lokasi_standardized"), "taps")
 
 
-NORMALIZE_BODY_NUMBER_SQL = f"""
-SELECT no_body_var, {sqltext.normalize_sql('no_body_var')} AS lokasi_standardized, count(*) AS taps
-FROM bus_taps GROUP BY no_body_var
-"""
-
-
 def clean_batch(spark: SparkSession, sources: str) -> DataFrame:
     """One run's cleaned taps, straight from both feeds."""
     src = Sources(spark, sources)

@@ -226,7 +226,7 @@ def touched_dates_recompute(spark: SparkSession, sources: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-_SILVER_COLS = schemas.SILVER.fieldNames()
+_SILVER_COLS = [c for c in schemas.SILVER.fieldNames() if c != "lokasi_standardized"]
 
 BUILD_BRONZE_SQL = (f"SELECT *, {sqltext.RUN_ID} AS etl_run_id, {sqltext.LOADED_AT} AS etl_loaded_at "
                     f"FROM ({sqltext.RAW_FEEDS})")

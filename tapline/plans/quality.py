@@ -259,16 +259,6 @@ SELECT bus.bus_body_no, bus.roster_rows, bus.routes, CAST(coalesce(t.taps, 0) AS
        CAST(coalesce(t.taps, 0) * bus.combos - coalesce(t.taps, 0) AS BIGINT) AS extra_taps
 FROM bus LEFT JOIN t ON t.lokasi_var = bus.bus_body_no
 """
-BODY_NUMBER_COLLISIONS_SQL = f"""
-SELECT lokasi_standardized, count(DISTINCT bus_body_no) AS raw_numbers,
-       count(DISTINCT CASE WHEN known THEN rute_realisasi END) AS routes,
-       count(DISTINCT CASE WHEN known THEN rute_realisasi END) >= 2 AS different_routes
-FROM (SELECT ro.*, {sqltext.normalize_sql('ro.bus_body_no')} AS lokasi_standardized, r.route_code IS NOT NULL AS known
-      FROM ({sqltext.DIM_ROSTER}) ro
-      LEFT JOIN (SELECT DISTINCT route_code FROM ({sqltext.DIM_ROUTES})) r ON r.route_code = ro.rute_realisasi
-      WHERE ro.bus_body_no IS NOT NULL)
-GROUP BY lokasi_standardized HAVING count(DISTINCT bus_body_no) >= 2
-"""
 BALANCE_MISMATCH_SQL = f"""
 SELECT uuid, sumber, tanggal, card_number_var, balance_before_int, fare_int, balance_after_int,
        CAST(balance_after_int AS BIGINT) - (CAST(balance_before_int AS BIGINT) - fare_int) AS difference

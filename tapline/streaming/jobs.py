@@ -98,8 +98,7 @@ def stream_failed_tap_rate(spark: SparkSession, sources: str) -> DataFrame:
 
 
 # Reference SQL: a finished stream must equal the batch results over the same rows.
-_CLEAN_COLUMNS = ", ".join(c for c in schemas.SILVER.fieldNames() if c not in ("etl_run_id", "etl_loaded_at"))
-STREAM_DEDUP_TAPS_SQL = f"SELECT {_CLEAN_COLUMNS} FROM ({sqltext.CLEAN_BATCH})"
+STREAM_DEDUP_TAPS_SQL = f"SELECT * EXCLUDE (etl_run_id, etl_loaded_at) FROM ({sqltext.CLEAN_BATCH})"
 STREAM_CARD_TYPE_SUMMARY_SQL = ("SELECT tanggal, card_type_var, gate_in_boo, jumlah_pelanggan, total_amount "
                                 f"FROM ({summary_jobs.SUMMARY_BY_CARD_TYPE_SQL})")
 STREAM_ROUTE_SUMMARY_SQL = ("SELECT tanggal, route_code, route_name, gate_in_boo, jumlah_pelanggan, total_amount "

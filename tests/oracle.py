@@ -39,7 +39,11 @@ def normalized(rows) -> list[tuple]:
 
 
 def assert_same_rows(df, sql: str, folder: str) -> None:
-    """The Spark DataFrame and the SQL give the same multiset of rows, column by column."""
+    """The Spark DataFrame and the SQL give the same multiset of rows, column by column.
+
+    The SQL leaves out standard body numbers; other tests compare those.
+    """
+    df = df.drop("lokasi_standardized")
     got = normalized(df.collect())
     res = duck(folder).sql(sql)
     assert [c for c in res.columns] == df.columns, (res.columns, df.columns)

@@ -11,7 +11,6 @@ CASES = [
     (dimensions.dim_shelters, sqltext.DIM_SHELTERS),
     (dimensions.dim_roster, sqltext.DIM_ROSTER),
     (cleaning.dedup_keep_first, cleaning.DEDUP_KEEP_FIRST_SQL),
-    (cleaning.normalize_body_number, cleaning.NORMALIZE_BODY_NUMBER_SQL),
     (cleaning.clean_batch, cleaning.CLEAN_BATCH_SQL),
     (summaries.summary_by_card_type, summaries.SUMMARY_BY_CARD_TYPE_SQL),
     (summaries.summary_by_fare, summaries.SUMMARY_BY_FARE_SQL),

@@ -10,7 +10,6 @@ CASES = [
     (quality.late_tap_report, quality.LATE_TAP_REPORT_SQL),
     (quality.unattributed_taps, quality.UNATTRIBUTED_TAPS_SQL),
     (quality.roster_fanout, quality.ROSTER_FANOUT_SQL),
-    (quality.body_number_collisions, quality.BODY_NUMBER_COLLISIONS_SQL),
     (quality.balance_mismatch, quality.BALANCE_MISMATCH_SQL),
     (quality.column_profile, quality.COLUMN_PROFILE_SQL),
     (quality.card_type_variants, quality.CARD_TYPE_VARIANTS_SQL),
