@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm import jaccard, lengths, packing, pagetext, quality, runindex, substrings, templates
+from tapline.llm import jaccard, lengths, lines, packing, pagetext, quality, runindex, substrings, templates
 
 
 #: Documents with at least this probability of good quality are accepted.
@@ -91,3 +91,9 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes left per document after removing 50-byte strings that an earlier document holds."""
     found = runindex.remove_repeated_strings(_table(spark, folder, "documents"), length=50)
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines left per document after removing those that ten or more documents hold."""
+    found = lines.remove_shared_lines(_table(spark, folder, "documents").select("doc_id", "text"), least_docs=10)
+    return found.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
