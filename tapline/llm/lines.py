@@ -24,11 +24,14 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HOT_KEYS = 10_000
 
 
+def lower_ascii(text: Column) -> Column:
+    """A to Z in lower case, all other characters as they are."""
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, CAPITALS, SMALL))
+
+
 def normalised(line: Column) -> Column:
     """The line without white space at its ends, A to Z in lower case."""
-    trimmed = F.btrim(line, F.lit(SPACES))
-    ascii_only = F.octet_length(trimmed) == F.char_length(trimmed)
-    return F.when(ascii_only, F.lower(trimmed)).otherwise(F.translate(trimmed, CAPITALS, SMALL))
+    return lower_ascii(F.btrim(line, F.lit(SPACES)))
 
 
 def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_docs: int = 10,
