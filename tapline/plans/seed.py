@@ -1,4 +1,4 @@
-"""Seeding the typed bus source table from its raw text export.
+"""Seeding the typed source tables of the tap feeds from their raw text exports.
 
 Text is read by header name, parsed with the column parsers, and checked
 before anything is written: a line needs a non-empty uuid that no other line
@@ -11,12 +11,15 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapline import schemas
 from tapline.functions import coerce_bool, coerce_double, coerce_int, int_is_fractional, int_is_too_large, parse_iso_timestamp
+from tapline.plans.daily import Feeds
 from tapline.session import fresh_folder
+from tapline.sources.csv import read_csv_by_header, read_csv_text
 from tapline.sources.tables import Sources, conform_to, empty
-from tapline.sources.warehouse import StateTable
+from tapline.sources.warehouse import StateTable, Warehouse
 
 TIMESTAMPS = ["waktu_transaksi", "insert_on_dtm"]
 INTEGERS = ["balance_before_int", "fare_int", "balance_after_int"]
@@ -28,14 +31,14 @@ class LoadRejected(ValueError):
     """Raised when an all-or-nothing load finds a line it cannot load."""
 
 
-def parse_lines(text: DataFrame) -> DataFrame:
-    """Typed columns plus ``reason`` (NULL for a loadable line), text kept as ``raw_*``.
+def parse_lines(text: DataFrame, schema: StructType = schemas.BUS_TAPS) -> DataFrame:
+    """The feed's typed columns plus ``reason`` (NULL for a loadable line), text kept as ``raw_*``.
 
     Repeated uuids are found by counting per uuid (partially aggregated, so a
     hot uuid is combined map-side) and joining the repeats back; lines without
     a uuid go around both.
     """
-    lines = conform_to(text, schemas.BUS_TAP_TEXT)
+    lines = conform_to(text, schemas.struct([(name, "string") for name in schema.fieldNames()]))
     has_uuid = F.col("uuid").isNotNull() & (F.col("uuid") != F.lit(""))
     repeats = (lines.where(has_uuid).groupBy("uuid").agg(F.count(F.lit(1)).alias("n"))
                .where(F.col("n") > 1).select("uuid", F.lit(True).alias("repeated")))
@@ -59,8 +62,8 @@ def parse_lines(text: DataFrame) -> DataFrame:
     parsed.update({c: coerce_bool(c, blank=True) for c in BOOLEANS})
     parsed.update({c: coerce_double(c) for c in DOUBLES})
     cols = [(parsed[f.name] if f.name in parsed else F.col(f.name)).cast(f.dataType).alias(f.name)
-            for f in schemas.BUS_TAPS.fields]
-    raw = [F.col(f.name).alias(f"raw_{f.name}") for f in schemas.BUS_TAP_TEXT.fields]
+            for f in schema.fields]
+    raw = [F.col(f.name).alias(f"raw_{f.name}") for f in schema.fields]
     return flagged.select(*cols, *raw, reason.alias("reason"))
 
 
@@ -74,14 +77,27 @@ def seed_source(target: StateTable, text: DataFrame) -> int:
     are written to the next state, which is committed only if there were none.
     """
     bad = Observation(f"seed_{uuid.uuid4().hex}")
-    lines = parse_lines(text).observe(bad, *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
+    lines = parse_lines(text, target.schema).observe(bad, *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
 
     def reject_bad_lines(_written: DataFrame) -> None:
         found = {r: n for r, n in bad.get.items() if n}
         if found:
             raise LoadRejected("lines rejected: " + ", ".join(f"{r}={n}" for r, n in found.items()))
 
-    return target.write(lines.select(*schemas.BUS_TAPS.fieldNames()), validate=reject_bad_lines)
+    return target.write(lines.select(*target.schema.fieldNames()), validate=reject_bad_lines)
+
+
+def seed_from_csv(wh: Warehouse, folder: str) -> Feeds:
+    """Seed both feeds from ``bus_taps.csv`` and ``shelter_taps.csv`` and read the three lookups beside them.
+
+    Any line that cannot be loaded raises; the feed's stored table then keeps
+    its rows.
+    """
+    seed_source(wh.bus_taps, read_csv_text(wh.spark, f"{folder}/bus_taps.csv"))
+    seed_source(wh.shelter_taps, read_csv_text(wh.spark, f"{folder}/shelter_taps.csv"))
+    lookups = [read_csv_by_header(wh.spark, f"{folder}/{name}.csv", schemas.SOURCE_SCHEMAS[name])
+               for name in ("routes", "shelter_corridors", "bus_roster")]
+    return Feeds(wh.bus_taps.read(), wh.shelter_taps.read(), *lookups)
 
 
 def seed_with_quarantine(target: StateTable, quarantine: StateTable, text: DataFrame) -> dict[str, int]:

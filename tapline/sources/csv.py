@@ -11,16 +11,43 @@ from pyspark.sql import types as T
 from tapline.sources.tables import conform_to
 
 
+#: How tables are written and read as text: NULL is an empty field, empty text a quoted one, and no white space is lost.
+TABLE_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write a table as a folder of CSV files that ``read_csv_text`` reads back without loss.
+
+    Booleans are written ``True`` and ``False``, times with all their digits.
+    """
+    text = [F.initcap(F.col(f"`{f.name}`").cast("string")) if isinstance(f.dataType, T.BooleanType) else F.col(f"`{f.name}`").cast("string")
+            for f in df.schema.fields]
+    df.select(*[t.alias(f.name) for t, f in zip(text, df.schema.fields, strict=True)]).write.options(
+        **TABLE_FORMAT, nullValue="", emptyValue='""').csv(path)
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A headered CSV file or folder with every field as text and columns named by the header.
+
+    Quoted fields may hold commas, line breaks and doubled quotes. Large files are
+    split over tasks unless a field holds a line break, which shows as a line
+    with an odd number of quotes.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    broken = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    # An unquoted empty field is read as the null value, a quoted one as empty text; the two must differ.
+    raw = spark.read.options(**TABLE_FORMAT, nullValue="\0", emptyValue="", inferSchema=False, multiLine=broken).csv(path)
+    return raw.select(*[F.col(f"`{c}`").alias(c.strip()) for c in raw.columns])
+
+
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headered CSV with every field as text, then bind columns by header name.
+    """Read a headered CSV and bind the schema's columns by header name.
 
     An explicit CSV schema would bind by position; reading as text and
-    selecting by name keeps a reordered or extended file correct. Quoted fields
-    may hold commas, line breaks and doubled quotes. CRLF line ends are accepted.
+    selecting by name keeps a reordered or extended file correct. CRLF line ends
+    are accepted.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
-    raw = raw.option("quote", '"').option("escape", '"').csv(path)
-    return conform_to(raw.select(*[F.col(f"`{c}`").alias(c.strip()) for c in raw.columns]), schema)
+    return conform_to(read_csv_text(spark, path), schema)
 
 
 def csv_field(c: Column, data_type: T.DataType) -> Column:

@@ -209,6 +209,9 @@ class Warehouse:
         self.roster = StateTable(spark, f"{self.root}/bus_roster", schemas.BUS_ROSTER)
         self.silver = StateTable(spark, f"{self.root}/clean_taps", schemas.SILVER, bucket_key="uuid")
         self.gold = StateTable(spark, f"{self.root}/summaries", schemas.GOLD, partition_by=["summary"])
+        # The feeds themselves, where they are seeded from files.
+        self.bus_taps = StateTable(spark, f"{self.root}/bus_taps", schemas.BUS_TAPS)
+        self.shelter_taps = StateTable(spark, f"{self.root}/shelter_taps", schemas.SHELTER_TAPS)
         self.reports = f"{self.root}/reports"
 
     def state_tables(self) -> list[StateTable]:
