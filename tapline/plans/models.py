@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapline.operators.summaries import successful
@@ -81,32 +81,48 @@ def tap_failure_model(spark: SparkSession, sources: str) -> DataFrame:
     return _written(score_failures(failure_examples(stack_feeds(src.bus_taps, src.shelter_taps))), spark, "failure_scores")
 
 
-def forecast_days(days: DataFrame, horizon: int = 7, half_life_weeks: float = 4.0) -> DataFrame:
-    """Per route, expected taps for each of the ``horizon`` days after the last one in ``days``.
+#: A day with less than this share of its weekday's usual taps counts as a day without service.
+LEAST_SERVICE = 0.1
+#: Expected taps on a weekday at which a route's own pattern weighs as much as the network's.
+PATTERN_TAPS = 200
 
-    The mean of the route's taps on the same weekday over the whole history,
-    days without taps counting as zero. A week's weight halves every
-    ``half_life_weeks``.
+
+def forecast_days(days: DataFrame, horizon: int = 7, half_life_weeks: float = 4.0, until: dt.date | None = None) -> DataFrame:
+    """Per route, expected taps for each of the ``horizon`` days after the last one in ``days``, or after ``until``.
+
+    A route's mean per day times the weekday's share in the whole network, drawn
+    towards the route's own taps on that weekday the more of them there are.
+    Days without taps count as zero, days on which hardly anything ran are left
+    out. A week's weight halves every ``half_life_weeks``.
     """
     first, last = days.agg(F.min("tanggal"), F.max("tanggal")).first()
     if last is None:
         return days.select("route_code", "route_name", "tanggal", F.lit(0.0).alias("forecast_taps")).where("false")
-    weight = F.pow(F.lit(0.5), F.datediff(F.lit(last), F.col("tanggal")) / F.lit(7 * half_life_weeks))
-    weekday = F.dayofweek("tanggal").alias("weekday")
-    per_route = days.groupBy("route_code", "route_name", weekday).agg(F.sum(F.col("taps") * weight).alias("weighted"))
-    one = days.sparkSession.range(1)
+    last = until or last
+    one, weekday = days.sparkSession.range(1), F.dayofweek("tanggal").alias("weekday")
 
     def calendar(start: dt.date, end: dt.date) -> DataFrame:
-        return one.select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("tanggal"))
+        return one.select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("tanggal")).select("tanggal", weekday)
 
-    total = calendar(first, last).groupBy(weekday).agg(F.sum(weight).alias("total"))
-    ahead = calendar(last + dt.timedelta(days=1), last + dt.timedelta(days=horizon)).withColumn("weekday", F.dayofweek("tanggal"))
-    future = days.select("route_code", "route_name").distinct().withColumn(
-        "weekday", F.explode(F.sequence(F.lit(1), F.lit(7)))).join(ahead.join(total, "weekday", "left"), "weekday")
-    same_route = [future[c].eqNullSafe(per_route[c]) for c in ("route_code", "route_name", "weekday")]
-    return future.join(per_route, same_route, "left").select(
-        future["route_code"], future["route_name"], "tanggal",
-        F.coalesce(F.col("weighted") / F.col("total"), F.lit(0.0)).alias("forecast_taps"))
+    per_day = calendar(first, last).join(days.groupBy("tanggal").agg(F.sum("taps").alias("all_taps")), "tanggal", "left").fillna(0, ["all_taps"])
+    usual = F.percentile("all_taps", F.lit(0.5)).over(Window.partitionBy("weekday"))
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(last), F.col("tanggal")) / F.lit(7 * half_life_weeks))
+    served = per_day.withColumn("usual", usual).where(F.col("all_taps") >= LEAST_SERVICE * F.col("usual")).withColumn("weight", weight)
+    weekdays = served.groupBy("weekday").agg(F.sum("weight").alias("days"), F.sum(F.col("weight") * F.col("all_taps")).alias("network"))
+    whole = served.agg(F.sum("weight").alias("all_days"), F.sum(F.col("weight") * F.col("all_taps")).alias("all_network"))
+
+    route = ["route_code", "route_name"]
+    own = days.join(served.select("tanggal", "weekday", "weight"), "tanggal").groupBy(*route, "weekday").agg(F.sum(F.col("taps") * F.col("weight")).alias("own"))
+    listed = days.select(*route).distinct().withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
+    known = listed.join(own, [listed[c].eqNullSafe(own[c]) for c in [*route, "weekday"]], "left").select(
+        *[listed[c] for c in [*route, "weekday"]], F.coalesce("own", F.lit(0.0)).alias("own"))
+    known = known.withColumn("every", F.sum("own").over(Window.partitionBy(*route)))
+    ahead = calendar(last + dt.timedelta(days=1), last + dt.timedelta(days=horizon)).join(weekdays, "weekday", "left").join(F.broadcast(whole))
+    share = F.coalesce(F.try_divide(F.col("network") / F.col("days"), F.col("all_network") / F.col("all_days")), F.lit(1.0))
+    expected = F.col("every") / F.col("all_days") * share
+    seen = F.coalesce("days", F.lit(0.0)) * expected
+    return known.join(ahead, "weekday").select(
+        *route, "tanggal", F.coalesce(expected * (F.col("own") + PATTERN_TAPS) / (seen + PATTERN_TAPS), F.lit(0.0)).alias("forecast_taps"))
 
 
 def ridership_forecast(spark: SparkSession, sources: str) -> DataFrame:
@@ -115,6 +131,40 @@ def ridership_forecast(spark: SparkSession, sources: str) -> DataFrame:
     return forecast_days(_written(days, spark, "route_days"))
 
 
+def backtest(days: DataFrame, horizon: int = 7) -> DataFrame:
+    """Forecast the last ``horizon`` days from those before them, beside each route's plain daily average.
+
+    One row per held-out day and route found anywhere in ``days``, a stored table
+    of ``tanggal``, ``route_code``, ``route_name`` and ``taps``.
+    """
+    first, last = days.agg(F.min("tanggal"), F.max("tanggal")).first()
+    if last is None:
+        return days.select("tanggal", "route_code", "route_name", F.col("taps").alias("actual_taps"), F.lit(0.0).alias("average_taps"),
+                           F.lit(0.0).alias("forecast_taps"))
+    until = last - dt.timedelta(days=horizon)
+    known = days.where(F.col("tanggal") <= F.lit(until))
+    route = ["route_code", "route_name"]
+    rows = days.select(*route).distinct().withColumn("tanggal", F.explode(F.sequence(F.lit(until + dt.timedelta(days=1)), F.lit(last))))
+    n_days = max((until - first).days + 1, 1)
+    added = {
+        "actual_taps": days.where(F.col("tanggal") > F.lit(until)),
+        "average_taps": known.groupBy(*route).agg((F.sum("taps") / n_days).alias("taps")),
+        "forecast_taps": forecast_days(known, horizon, until=until).withColumnRenamed("forecast_taps", "taps"),
+    }
+    for name, found in added.items():
+        keys = [c for c in ("tanggal", *route) if c in found.columns]
+        found = found.select(*[F.col(k).alias(f"of_{k}") for k in keys], F.col("taps").alias(name))
+        rows = rows.join(found, [rows[k].eqNullSafe(found[f"of_{k}"]) for k in keys], "left").drop(*[f"of_{k}" for k in keys])
+    return rows.select("tanggal", *route, F.coalesce("actual_taps", F.lit(0)).cast("bigint").alias("actual_taps"),
+                       *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("average_taps", "forecast_taps")])
+
+
+def route_day_forecast_backtest(spark: SparkSession, sources: str) -> DataFrame:
+    """The ridership forecast for the last week of the data, made without it, beside what happened."""
+    days = route_days(spark, sources).where(F.col("tanggal").isNotNull())
+    return backtest(_written(days, spark, "route_days"))
+
+
 def score_movements(taps: DataFrame) -> DataFrame:
     """Score taps by how far their balance ``movement`` departs from their card's usual one.
 

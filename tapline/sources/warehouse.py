@@ -89,6 +89,10 @@ class StateTable:
         df = self.spark.read.schema(self.schema).parquet(f"{self.path}/{state}/data")
         return df.select(*self.schema.fieldNames())
 
+    def read_beside(self, name: str, state: str | None = None) -> DataFrame:
+        """A table that was written beside the current (or a given) state."""
+        return self.spark.read.parquet(f"{self.path}/{state or self.current()}/{name}")
+
     def commit_record(self, state: str | None = None) -> dict | None:
         """Run id, load time and row count of the current (or a given) state."""
         state = state or self.current()
@@ -122,11 +126,14 @@ class StateTable:
         return state if state and self.commit_record(state)["etl_run_id"] == run_id else None
 
     def write(self, df: DataFrame, run_id: str | None = None, loaded_at: dt.datetime | None = None,
-              validate: Callable[[DataFrame], None] | None = None) -> int:
+              validate: Callable[[DataFrame], None] | None = None,
+              beside: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> int:
         """Write ``df`` as the next state and commit it; returns the row count.
 
         ``validate`` sees the written rows before the commit and raises to
-        reject them, in which case the previous state stays current.
+        reject them, in which case the previous state stays current. ``beside``
+        makes further tables from the written rows, such as a change log, which
+        become current together with them (see ``read_beside``).
         """
         states = self._states()
         state = f"{(int(states[-1]) + 1) if states else 1:08d}"
@@ -146,6 +153,8 @@ class StateTable:
             writer.parquet(data)
         if validate is not None:
             validate(self.read(state))
+        for name, make in (beside or {}).items():
+            make(self.read(state)).write.parquet(f"{self.path}/{state}/{name}")
         count = int(rows.get["n"])
         record = {"state": state, "etl_run_id": run_id, "row_count": count, "buckets": buckets,
                   "etl_loaded_at": loaded_at.isoformat(sep=" ") if loaded_at else None}
