@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,11 +29,6 @@ def align_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     return conform_to(df, schema)
 
 
-def coerce_types(df: DataFrame, parsers: dict[str, Callable[[Column], Column]]) -> DataFrame:
-    """Apply a parser per column name, skipping names the frame does not have."""
-    return df.withColumns({c: fn(F.col(c)) for c, fn in parsers.items() if c in df.columns})
-
-
 def timestamp_literal(value: dt.datetime) -> Column:
     """A wall-clock ``timestamp_ntz`` literal, independent of the session zone."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

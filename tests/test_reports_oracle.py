@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tapline.plans import reports
+from tapline.plans import reports, sqltext
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -39,6 +39,16 @@ def test_distinct_card_estimates_within_five_percent(spark, odd_dir):
         assert abs(got[(day, kind)] - n) <= 0.05 * n
 
 
+def test_distinct_cards_per_route_within_five_percent(spark, small_dir):
+    got = {(r[0], r[1]): r[2] for r in reports.approx_distinct_cards_by_route(spark, small_dir).collect()}
+    exact = duck(small_dir).sql(
+        f"SELECT b.route_code, b.route_name, count(DISTINCT t.card_number_var) FROM ({reports._S}) t JOIN ({sqltext.ROUTE_BRIDGE}) b "
+        "ON b.sumber = t.sumber AND b.lokasi_var = t.lokasi_var WHERE t.card_number_var IS NOT NULL GROUP BY ALL").fetchall()
+    assert len(got) == len(exact) > 0
+    for code, name, n in exact:
+        assert abs(got[(code, name)] - n) <= 0.05 * n
+
+
 def test_quantiles_within_rank_error(spark, odd_dir):
     taps = reports.successful_taps(spark, odd_dir).where(F.col("balance_before_int").isNotNull())
     values = {}
