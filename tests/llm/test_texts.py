@@ -1,17 +1,20 @@
 """Leak search, quotations, page text, quality scores and fingerprints on made-up rows."""
 
 import itertools
+import re
+import time
+from collections import Counter, defaultdict
 
 import numpy as np
 
 import pyarrow as pa
 
-from tapline.llm import fingerprints
+from tapline.llm import fingerprints, pagetext
 from tapline.llm.fingerprints import common_prefix_bytes, fingerprint, likeness
 from tapline.llm.pagetext import extract_main_text, main_text, minimum_cut
 from tapline.llm.quality import fit_quality_model, score_quality
 from tapline.llm.quotes import link_replies
-from tapline.llm.templates import find_leaks
+from tapline.llm.templates import NUMBERS, UNITS, find_leaks
 from tests.llm.helpers import frame, odd_documents, order
 
 # A made-up test question, and the same one with other names and numbers.
@@ -89,6 +92,71 @@ def test_minimum_cut_is_the_cheapest_labelling():
         assert price(minimum_cut(costs, links)) == min(map(price, itertools.product([False, True], repeat=6)))
 
 
+def plain_windows(text):
+    """(start, key, slot values, slots) of every eight-word window in both readings of a text, and its words."""
+    words, strict, loose, opens = [], [], [], True
+    for line in (text or "").split("\n"):
+        opens = True
+        for given in line.split():
+            word = re.sub(r"^[^\w$]{0,3}|[^\w$]{0,3}$", "", given)
+            after_number = bool(strict) and strict[-1] == 1
+            kind = (1 if re.match(r"[\d$]", word) or word.lower() in NUMBERS else 2 if after_number and word.lower() in UNITS else
+                    3 if re.match("[A-Z]", word) else word.lower())
+            strict.append(word.lower() if kind == 3 and opens else kind)
+            loose.append(kind)
+            words.append(word.lower())
+            opens = given[-1] in ".!?:"
+    found = []
+    for k in range(len(words) - 7):
+        slots = sum(isinstance(x, int) for x in strict[k: k + 8])
+        for reading in {tuple(strict[k: k + 8]), tuple(loose[k: k + 8])}:
+            found.append((k, reading, [w for w, x in zip(words[k: k + 8], reading) if isinstance(x, int)], slots))
+    return found, words
+
+
+def plain_leaks(docs, items, least_run):
+    """Every document against every item, window by window."""
+    leaks = set()
+    for (doc, text), (item, question) in itertools.product(docs, items):
+        (ours, words), (theirs, asked) = plain_windows(text), plain_windows(question)
+        usable = [w for w in theirs if w[3] <= 3]
+        at = {k: n for n, k in enumerate(sorted({w[0] for w in usable}))}
+        places, filled = set(), defaultdict(Counter)
+        for (_, a, values, _), (k, b, wanted, _) in itertools.product(ours, usable):
+            if a == b:
+                places.add(at[k])
+                for x, y in zip(wanted, values):
+                    filled[x][y] += 1
+        if not usable:
+            size = min(8, len(asked))
+            at = range(len(asked) - size + 1) if size else []
+            places = {k for k in at if any(words[j: j + size] == asked[k: k + size] for j in range(len(words) - size + 1))}
+        every = sum(sum(c.values()) for c in filled.values())
+        agreed = sum(max(c.values()) for c in filled.values()) / every if every else 1.0
+        run = any(all(k + j in places for j in range(least_run)) for k in places)
+        if places and (len(places) / len(at) >= 0.5 or run) and agreed >= 0.8:
+            leaks.add((doc, item, round(len(places) / len(at), 6), round(agreed, 6)))
+    return leaks
+
+
+def test_leaks_equal_a_comparison_of_all_pairs(spark):
+    rng = np.random.default_rng(11)
+    vocabulary = "the red boat sails past old mills and takes some bread to people who live near cold lakes".split()
+    phrase = "Read the question with care and write down only the last number you find."
+    pick = lambda n: " ".join(str(rng.choice(["Anna", "Ben", "12", "7", "kg", *vocabulary * 2])) for _ in range(n))
+    items = [(i, f"{phrase} {pick(int(rng.integers(4, 40)))}.") for i in range(12)] + [(20, "Add 3 and 4."), (21, None), (22, "")]
+    docs = []
+    for i in range(40):
+        words = str(items[i % 13 if i % 13 < 12 else 12][1]).split()
+        a, b = sorted(int(x) for x in rng.integers(0, len(words) + 1, 2))
+        part = " ".join(words if i % 3 == 0 else words[a:b])
+        docs.append((i, f"{pick(6)}. {part} {pick(5)}".replace("Anna", "Carla" if i % 2 else "Anna").replace("12", "31" if i % 4 else "12")))
+    docs += [(50, phrase), (51, None), (52, "")]
+    found = find_leaks(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"), least_run=12).collect()
+    expected = plain_leaks(docs, items, 12)
+    assert {(r.id, r.item_id, round(r.coverage, 6), round(r.consistency, 6)) for r in found} == expected and len(expected) > 12
+
+
 def test_page_text(spark):
     page = """<body class="has-sidebar"><header><a href="/">Home</a></header><div class="cookie-notice">We use cookies. Is that fine?</div>
       <div id="content"><h1>A title</h1><p>A first paragraph &amp; more,
@@ -117,6 +185,33 @@ def test_page_text_inside_wrappers():
     assert main_text(f"<body><div>{own}</div>{related}</body>") == text
 
 
+def test_page_text_under_names_that_only_sound_like_comments():
+    text = "A title\nA first paragraph, which says what this page is about.\nA second one, which is nearly as long as the first."
+    title, *others = text.split("\n")
+    own = f"<h1>{title}</h1>" + "".join(f"<p>{p}</p>" for p in others)
+    thread = '<div id="comments"><div class="comment"><p>' + "I liked this text, thank you very much for it! " * 9 + "</p></div></div>"
+    for kind in ('article class="post comments-open"', 'article class="comments-enabled"', 'div class="reader-content"', 'div class="page comments"'):
+        assert main_text(f'<body><nav>Menu</nav><{kind}>{own}{thread}</{kind.split()[0]}><footer>All rights reserved.</footer>') == text
+
+
+def test_neighbours_decide_on_unclear_blocks(monkeypatch):
+    paragraphs = "<p>A first paragraph, which says what this page is about.</p><p>A second one, which is nearly as long as the first.</p>"
+    inside = f'<body><nav>Menu</nav><div class="post"><header><h1>A title</h1></header>{paragraphs}</div>'
+    outside = f"<body><header><h1>The Daily Paper</h1></header><nav>Menu</nav><div>{paragraphs}</div>"
+    assert main_text(inside).startswith("A title\n") and main_text(outside).startswith("A first")
+    monkeypatch.setattr(pagetext, "block_links", lambda blocks: [])
+    assert main_text(inside).startswith("A first")
+
+
+def test_large_cuts_are_fast():
+    rng = np.random.default_rng(5)
+    costs = [(int(a), int(b)) for a, b in rng.integers(0, 30, (16_000, 2))]
+    links = [(i - 1, i, 18) for i in range(1, 16_000)] + [(max(0, i - 5), i, 6) for i in range(1, 16_000, 3)]
+    began = time.process_time()
+    assert len(minimum_cut(costs, links)) == 16_000
+    assert time.process_time() - began < 10
+
+
 def test_quality_on_held_out_documents(spark):
     good = [(i, t) for i, t in enumerate(x for s in range(4) for _, x in odd_documents(s) if x and len(x) < 2000)]
     bad = [(1000 + i, " | ".join(t.split()[::2]) + "!!") for i, t in good]
