@@ -15,9 +15,10 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapline.llm.store import stored
 from tapline.llm.words import TextSlice, Words, expand, hash_spans, mix, slices, windows, word_spans
 
 #: Measures that follow a number, and numbers written as words.
@@ -139,6 +140,22 @@ def _text_windows(texts: DataFrame, wanted: np.ndarray, sizes: list[int]) -> Dat
     return texts.mapInArrow(find, _FOUND)
 
 
+def _anchors(known: DataFrame, least_coverage: float, least_run: int) -> DataFrame:
+    """Item windows of which every leak holds at least one, chosen among those that the fewest items share.
+
+    If a share of an item's windows must be found, one of the others and one
+    more must be among them. A run covers all of some stretch half its length.
+    """
+    items = known.groupBy("key", "exact").agg(F.countDistinct("item_id").alias("items"))
+    places = known.join(items, ["key", "exact"]).groupBy("item_id", "item_at").agg(F.max("items").alias("items"))
+    whole = Window.partitionBy("item_id")
+    stretch = Window.partitionBy("item_id", F.floor(F.col("item_at") / ((least_run + 1) // 2)))
+    spare = F.count("*").over(whole) - F.ceil(least_coverage * F.count("*").over(whole) - 1e-9)
+    chosen = places.select("item_id", "item_at", (F.row_number().over(whole.orderBy("items", "item_at")) <= spare + 1).alias("rare"),
+                           (F.row_number().over(stretch.orderBy("items", "item_at")) == 1).alias("rarest"))
+    return known.join(chosen.where("rare or rarest"), ["item_id", "item_at"]).select("item_id", "key", "exact").distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text", least_coverage: float = 0.5, least_consistency: float = 0.8,
                least_run: int = 25) -> DataFrame:
@@ -151,7 +168,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     windows of the item in a row, however long the item is. Items under eight
     words, and those with too few words beside their slots, count only word for
     word. Clean documents have no row. Texts without words and NULL ids cannot
-    match. Rows that share an id are one document.
+    match. Rows that share an id are one document. Phrases that many items share
+    are only compared where a document also holds something rarer of the item.
     """
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").alias("text")).where("id is not null")
     items = benchmark.select(benchmark[item_col].cast("long").alias("id"), benchmark[item_text_col].cast("string").alias("text"))
@@ -162,7 +180,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     filters = known.select(prefix, "exact").distinct().toArrow()
     wanted[filters["prefix"].to_numpy()] = True
     sizes = sorted(set(filters["exact"].to_pylist()) - {0})
-    hits = _text_windows(texts, wanted, sizes).join(known, ["key", "exact"])
+    held = stored(_text_windows(texts, wanted, sizes), "leak-windows")
+    pairs = held.select("id", "key", "exact").distinct().join(_anchors(known, least_coverage, least_run), ["key", "exact"])
+    hits = pairs.select("id", "item_id").distinct().join(known, "item_id").join(held, ["id", "key", "exact"])
     size = known.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
     covered = hits.groupBy("id", "item_id").agg(F.sort_array(F.collect_set("item_at")).alias("found")).join(size, "item_id")
     in_a_row = F.exists(F.transform("found", lambda at, i: F.get("found", i + (least_run - 1)) == at + (least_run - 1)), lambda run: F.coalesce(run, F.lit(False)))
