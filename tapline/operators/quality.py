@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,20 +20,24 @@ def _long(rows: DataFrame, table: str, items: list[tuple[str, str, str]]) -> Dat
     return rows.select(F.inline(F.array(*structs)))
 
 
-def key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Rows with a NULL key, and rows whose non-NULL key value occurs more than once."""
-    per_value = df.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    row = per_value.agg(
-        F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).alias("null_key"),
-        F.coalesce(F.sum(F.when(F.col("k").isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("dup"),
-    )
-    return _long(row, table, [("null_key", key, "null_key"), ("duplicate_key", key, "dup")])
+def rule_violations(df: DataFrame, table: str, limits: Mapping[str, int], key: str | None = None, key_value: Column | None = None) -> DataFrame:
+    """Broken key and length rules of a table, counted in one scan.
 
-
-def length_violations(df: DataFrame, table: str, limits: Mapping[str, int]) -> DataFrame:
-    """Rows whose text is longer (in code points) than the column's declared limit."""
-    aggs = [F.count_if(F.length(c) > n).alias(f"len_{c}") for c, n in limits.items()]
-    return _long(df.agg(*aggs), table, [("too_long", c, f"len_{c}") for c in limits])
+    ``null_key`` and ``duplicate_key`` count rows whose key (``key_value``, if it
+    is not the column as it stands) is NULL or occurs more than once;
+    ``too_long`` counts texts with more code points than their limit. A row gives
+    one entry for its key and one per broken limit, so only keys are shuffled.
+    """
+    entry = "struct<rule:int,value:string>"
+    entries = [F.when(F.length(c) > n, F.struct(F.lit(i), F.lit(None)).cast(entry)) for i, (c, n) in enumerate(limits.items(), 1)]
+    if key:
+        entries.append(F.struct(F.lit(0), (F.col(key) if key_value is None else key_value).cast("string")).cast(entry))
+    counted = df.select(F.inline(F.array_compact(F.array(*entries)))).groupBy("rule", "value").agg(F.count(F.lit(1)).alias("n"))
+    of_key, null = F.col("rule") == 0, F.col("value").isNull()
+    rules = {("null_key", key): of_key & null, ("duplicate_key", key): of_key & ~null & (F.col("n") > 1)} if key else {}
+    rules |= {("too_long", c): F.col("rule") == i for i, c in enumerate(limits, 1)}
+    row = counted.agg(*[F.coalesce(F.sum(F.when(broken, F.col("n"))), F.lit(0)).alias(f"v{i}") for i, broken in enumerate(rules.values())])
+    return _long(row, table, [(rule, c, f"v{i}") for i, (rule, c) in enumerate(rules)])
 
 
 def column_profile(df: DataFrame, table: str) -> DataFrame:

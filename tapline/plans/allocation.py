@@ -62,15 +62,15 @@ def route_revenue_allocation(spark: SparkSession, sources: str) -> DataFrame:
     return roll_up(allocate(cells, assigned), ["tanggal", "route_code", "route_name", "gate_in_boo"])
 
 
-ROUTE_REVENUE_ALLOCATION_SQL = f"""
-WITH candidates AS (
+TAP_ROUTES_SQL = f"""
+SELECT * FROM (
   SELECT t.uuid, b.route_code, b.route_name,
     CASE WHEN t.tanggal IS NULL THEN 0 WHEN b.tanggal <= t.tanggal THEN 1 WHEN b.tanggal > t.tanggal THEN 2 ELSE 3 END AS choice,
     CASE WHEN t.tanggal IS NULL THEN 0 ELSE abs(date_diff('day', b.tanggal, t.tanggal)) END AS days_off
-  FROM ({sqltext.successful_sql(sqltext.CLEAN_BATCH)}) t JOIN ({sqltext.ROUTE_BRIDGE}) b ON b.sumber = t.sumber AND b.lokasi_var = t.lokasi_var),
-chosen AS (
-  SELECT * FROM candidates
-  QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY choice, days_off, route_code, route_name NULLS LAST) = 1)
+  FROM ({sqltext.successful_sql(sqltext.CLEAN_BATCH)}) t JOIN ({sqltext.ROUTE_BRIDGE}) b ON b.sumber = t.sumber AND b.lokasi_var = t.lokasi_var)
+QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY choice, days_off, route_code, route_name NULLS LAST) = 1
+"""
+ROUTE_REVENUE_ALLOCATION_SQL = f"""
 SELECT t.tanggal, c.route_code, c.route_name, t.gate_in_boo, count(*) AS jumlah_pelanggan, CAST(sum(t.fare_int) AS BIGINT) AS total_amount
-FROM ({sqltext.successful_sql(sqltext.CLEAN_BATCH)}) t LEFT JOIN chosen c ON c.uuid IS NOT DISTINCT FROM t.uuid GROUP BY ALL
+FROM ({sqltext.successful_sql(sqltext.CLEAN_BATCH)}) t LEFT JOIN ({TAP_ROUTES_SQL}) c ON c.uuid IS NOT DISTINCT FROM t.uuid GROUP BY ALL
 """

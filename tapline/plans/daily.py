@@ -111,7 +111,11 @@ def new_summaries(silver: DataFrame, lookups: RouteLookups, stamp: RunStamp) ->
     type, fare, direction); the three summaries roll up from those cells, so
     the cleaned taps are scanned and shuffled once for all of them.
     """
-    cells = tap_cells(successful(silver))
+    return summaries_of_cells(tap_cells(successful(silver)), lookups, stamp)
+
+
+def summaries_of_cells(cells: DataFrame, lookups: RouteLookups, stamp: RunStamp) -> DataFrame:
+    """The three summaries, stacked and stamped, of pre-aggregated taps."""
     stacked = stack_summaries(
         card_type=roll_up(cells, schemas.CARD_TYPE_KEY),
         fare=roll_up(cells, schemas.FARE_KEY),

@@ -46,15 +46,25 @@ def merge_touched(table: PartitionedTable, batch: DataFrame, stamp: RunStamp) ->
     return touched
 
 
+def prior_table(src: Sources, root: str) -> PartitionedTable:
+    """The cleaned taps that earlier runs left, stored by day."""
+    table = PartitionedTable(src.spark, f"{root}/clean_taps", schemas.SILVER, "tanggal")
+    table.write(src.clean_taps_prior, PRIOR_RUN.run_id, PRIOR_RUN.loaded_at)
+    return table
+
+
+def latest_taps(src: Sources, root: str) -> DataFrame:
+    """Cleaned taps that came in since the last run's day, stored under ``root``."""
+    since = dt.datetime.combine(PRIOR_RUN.loaded_at.date(), dt.time())
+    clean_recent_taps(src.bus_taps, src.shelter_taps, since, DAILY_RUN).write.parquet(f"{root}/batch")
+    return src.spark.read.schema(schemas.SILVER).parquet(f"{root}/batch")
+
+
 def touched_partition_merge(spark: SparkSession, sources: str) -> DataFrame:
     """The cleaned taps after merging what came in since the last run's day; ``rewritten`` marks replaced partitions."""
     src, root = Sources(spark, sources), fresh_folder(spark, "touched_partitions")
-    table = PartitionedTable(spark, f"{root}/clean_taps", schemas.SILVER, "tanggal")
-    table.write(src.clean_taps_prior, PRIOR_RUN.run_id, PRIOR_RUN.loaded_at)
-    since = dt.datetime.combine(PRIOR_RUN.loaded_at.date(), dt.time())
-    batch = clean_recent_taps(src.bus_taps, src.shelter_taps, since, DAILY_RUN)
-    batch.write.parquet(f"{root}/batch")
-    merge_touched(table, spark.read.schema(schemas.SILVER).parquet(f"{root}/batch"), DAILY_RUN)
+    table = prior_table(src, root)
+    merge_touched(table, latest_taps(src, root), DAILY_RUN)
     new = table.rewritten()
     return table.read(only=new).withColumn("rewritten", F.lit(True)).unionByName(
         table.read(only=set(table.parts()) - new).withColumn("rewritten", F.lit(False)))
@@ -64,9 +74,10 @@ _RECENT = f"""
 SELECT c.* FROM ({sqltext.CLEAN_BATCH}) c
 WHERE c.uuid IN (SELECT uuid FROM ({sqltext.RAW_FEEDS}) WHERE insert_on_dtm >= TIMESTAMP '2025-07-16 00:00:00')
 """
+MERGED_SQL = loads.merge_silver_sql("SELECT * FROM clean_taps_prior", _RECENT)
 TOUCHED_PARTITION_MERGE_SQL = f"""
 WITH batch AS ({_RECENT}),
-merged AS ({loads.merge_silver_sql('SELECT * FROM clean_taps_prior', 'SELECT * FROM batch')}),
+merged AS ({MERGED_SQL}),
 touched AS (SELECT DISTINCT m.tanggal FROM merged m JOIN batch b ON b.uuid = m.uuid)
 SELECT m.*, EXISTS (SELECT 1 FROM touched t WHERE t.tanggal IS NOT DISTINCT FROM m.tanggal) AS rewritten FROM merged m
 """

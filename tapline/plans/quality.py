@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapline import schemas
 from tapline.functions import fold_spaces, normalize_identifier, strip_whitespace, trim_key
 from tapline.operators.quality import column_profile as profile_columns
-from tapline.operators.quality import key_violations, length_violations, union_all
+from tapline.operators.quality import rule_violations, union_all
 from tapline.operators.summaries import successful
 from tapline.plans import sqltext
 from tapline.plans.cleaning import clean_feeds, stack_feeds
@@ -195,22 +195,12 @@ def unknown_status_codes(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def constraint_check(spark: SparkSession, sources: str) -> DataFrame:
-    """Key and length violations of sources, lookups and stored cleaned taps."""
+    """Key and length violations of sources, lookups and stored cleaned taps; every table is scanned once."""
     src = Sources(spark, sources)
-    routes, shelters = clean_routes(src.routes), clean_shelters(src.shelter_corridors)
-    parts = [
-        key_violations(src.bus_taps, "bus_taps", "uuid"),
-        key_violations(src.shelter_taps, "shelter_taps", "uuid"),
-        key_violations(src.clean_taps_prior, "clean_taps_prior", "uuid"),
-        key_violations(routes, "routes", "route_code"),
-        key_violations(shelters, "shelter_corridors", "shelter_name_var"),
-    ]
-    frames = {"bus_taps": src.bus_taps, "shelter_taps": src.shelter_taps, "routes": src.routes,
-              "shelter_corridors": src.shelter_corridors, "bus_roster": src.bus_roster,
-              "clean_taps_prior": src.clean_taps_prior}
-    for table, limits in schemas.LENGTH_LIMITS.items():
-        parts.append(length_violations(frames[table], table, limits))
-    return union_all(parts)
+    keys = {"bus_taps": "uuid", "shelter_taps": "uuid", "clean_taps_prior": "uuid", "routes": "route_code", "shelter_corridors": "shelter_name_var"}
+    trimmed = {table: trim_key(keys[table]) for table in ("routes", "shelter_corridors")}
+    return union_all([rule_violations(getattr(src, table), table, limits, keys.get(table), trimmed.get(table))
+                      for table, limits in schemas.LENGTH_LIMITS.items()])
 
 
 # ---------------------------------------------------------------- reference SQL

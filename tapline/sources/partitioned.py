@@ -11,10 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,15 +74,16 @@ class PartitionedTable(StateTable):
         kept = {part: holder for part, holder in self.parts().items() if part not in set(touched)}
         states = self._states()
         state = f"{(int(states[-1]) + 1) if states else 1:08d}"
-        data, rows = f"{self.path}/{state}/data", Observation(f"rows_{uuid.uuid4().hex}")
-        placed = conform_to(df, self.schema).withColumn("part", self.part_of()).observe(rows, F.count(F.lit(1)).alias("n"))
+        data = f"{self.path}/{state}/data"
+        placed = conform_to(df, self.schema).withColumn("part", self.part_of())
         placed.hint("rebalance", "part").write.partitionBy("part").parquet(data)
         written = [name[len("part="):] for name in fs.list_dirs(self.spark, data) if name.startswith("part=")]
         if clash := set(written) & set(kept):
             raise ValueError(f"rows for partitions that were not to be replaced: {sorted(clash)}")
+        rows = self._read_folders([f"{data}/part={p}" for p in written])
         if validate is not None:
-            validate(self._read_folders([f"{data}/part={p}" for p in written]))
-        record = {"state": state, "etl_run_id": run_id, "row_count": int(rows.get["n"]), "parts": kept | dict.fromkeys(written, state),
+            validate(rows)
+        record = {"state": state, "etl_run_id": run_id, "row_count": rows.count(), "parts": kept | dict.fromkeys(written, state),
                   "etl_loaded_at": loaded_at.isoformat(sep=" ") if loaded_at else None}
         fs.write_text(self.spark, f"{self.path}/{state}/{COMMIT_FILE}", json.dumps(record))
         return record["row_count"]
