@@ -88,6 +88,15 @@ def test_near_duplicates(spark, size, percent, region_sets):
     assert order(tuple(r) for r in found.collect()) == order(expected)
 
 
+@pytest.mark.parametrize("length", [512, 1024, 4096])
+def test_long_words_of_one_pattern_stay_apart(spark, length):
+    """Made-up words: abbabaab... and the same with a and b exchanged, for which sums of powers are equal."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(length))
+    other = word.translate(str.maketrans("ab", "ba"))
+    found = near_duplicate_groups(frame(spark, [(1, word), (2, other), (3, word.upper()), (4, f"{other} one two three")]))
+    assert order(tuple(r) for r in found.collect()) == [(1, 1, 1), (2, 1, 2), (3, 1, 1), (4, 1, 4)]
+
+
 @pytest.mark.parametrize("work", [remove_repeated_passages, remove_repeated_strings, near_duplicate_groups])
 def test_empty_table(spark, work):
     assert work(frame(spark, [(1, "a")]).limit(0)).count() == 0
