@@ -11,6 +11,10 @@ half of a word as it is, so walks start in the middle, once from each end, and n
 state waits at the root. Words only share a trie with words of their own length
 and one more. Edges run from one branching to the next, so a walk takes as many
 levels as there are branchings, however long the words are.
+
+Tables of words are joined by sorting. Spark judges a table by the size of its
+compressed file, and one of 8 MB can hold millions of prefixes, too many to pass
+through the driver for a broadcast.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from tapline.llm.store import stored
 from tapline.llm.words import expand, mix, span_hash, span_sums
 
 LETTERS = "[A-Za-z\\u00C0-\\u00FF]"
+#: So few states may be broadcast to the edges, which then need no shuffle.
+FEW_STATES = 50_000
 _PREFIXES = "key long, path int, at int, node long, next int"
 
 
@@ -79,8 +85,8 @@ def near_words(known: DataFrame) -> DataFrame:
     known = known.select("word", "n", F.xxhash64("word").alias("key"))
     prefixes = _prefixes(known)
     branchings = prefixes.groupBy("node").agg(F.min("next").alias("least"), F.max("next").alias("most")).where("least < most").select("node")
-    steps = prefixes.join(branchings, "node").groupBy("key", "path").agg(F.sort_array(F.collect_list(F.struct("at", "node", "next"))).alias("steps"))
-    walks = stored(steps.join(known, "key").select(
+    steps = prefixes.join(branchings.hint("merge"), "node").groupBy("key", "path").agg(F.sort_array(F.collect_list(F.struct("at", "node", "next"))).alias("steps"))
+    walks = stored(steps.join(known.hint("merge"), "key").select(
         "word", "n", "path", "steps", F.when(F.col("path") % 2 == 1, F.reverse("word")).otherwise(F.col("word")).alias("text")), "walks")
 
     passed = walks.select("*", F.posexplode("steps").alias("i", "step")).withColumn("after", F.get("steps", F.col("i") + 1))
@@ -91,17 +97,19 @@ def near_words(known: DataFrame) -> DataFrame:
 
     # Another letter in the word's place, met from the side of the smaller one, or one more letter.
     start = passed.where("path < 2").select("word", "n", "text", "step.*").withColumnRenamed("next", "own")
-    met = start.join(edges, "node").where("next > 0 and next != own")
+    met = start.join(edges.hint("merge"), "node").where("next > 0 and next != own")
     other = F.when((F.col("own") > 0) & (F.col("own") < F.col("next")), F.col("at") + 1)
     met = met.withColumn("position", F.explode(F.array_compact(F.array(other, "at"))))
     found, states = [], stored(_advance(met, F.col("position"), F.substring("label", F.lit(2), F.length("label"))), "states")
     while True:
         found.append(states.where("node is null").select(F.struct("word", "n").alias("word"), "near"))
         states = states.where("node is not null").drop("near")
-        if states.isEmpty():
+        waiting = states.count()
+        if not waiting:
             break
         following = states.withColumn("next", F.ascii(F.substring("text", F.col("position") + 1, F.lit(1))))
-        states = stored(_advance(following.join(edges, ["node", "next"]), F.col("position"), F.col("label")), "states")
+        following = following.join(edges if waiting <= FEW_STATES else edges.hint("merge"), ["node", "next"])
+        states = stored(_advance(following, F.col("position"), F.col("label")), "states")
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.unionByName(more)
@@ -114,7 +122,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     reached = stored(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = reached.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        step = stored(reached.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "roots")
+        step = stored(reached.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "roots")
         reached = step.drop("moved")
         if step.where("moved").isEmpty():
             return reached
@@ -136,9 +144,9 @@ def spelling_variants(words: DataFrame, least_length: int = 5, least_count: int
     known = stored(counted.where(F.col("n") >= least_count), "words")
     best = near_words(known).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct(-F.col("near.n"), F.col("near.word"))).alias("best"))
     best = best.select("word.word", "n_near", F.col("best.word").alias("form"), (-F.col("best.col1")).alias("form_n"))
-    listed = known.join(best, "word", "left")
+    listed = known.join(best.hint("merge"), "word", "left")
     usual = F.col("form_n") >= least_ratio * F.col("n")
     listed = stored(listed.select("word", F.when(usual, F.col("form")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
                                   F.when(usual, F.col("form_n")).alias("form_n")), "forms")
     roots = _roots(listed.where("form is not null"))
-    return listed.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return listed.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tapline.llm import spelling
 from tapline.llm.spelling import spelling_variants, words_of
 from tests.llm.helpers import frame, odd_documents, order
 
@@ -46,6 +47,23 @@ def test_variants(spark, seed, least_length, least_count):
     assert order(map(tuple, found.collect())) == order(plain_variants({w: n for w, n in counts.items() if len(w) >= least_length and n >= least_count}))
 
 
+def test_word_tables_are_not_broadcast(spark, monkeypatch):
+    """Their files are small, but their rows would fill the driver's memory."""
+    plans = []
+
+    def planned(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, label)
+
+    stored = spelling.stored
+    monkeypatch.setattr(spelling, "stored", planned)
+    monkeypatch.setattr(spelling, "FEW_STATES", 0)
+    found = spelling_variants(spark.createDataFrame([(w,) for w in ("house", "horse", "mouse", "moose", "hose", "houses") for _ in range(3)], "word string"))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in p for p in plans) >= 6
+    assert not [p for p in plans if "Broadcast" in p]
+
+
 def test_words_of_texts(spark):
     rows = odd_documents() + [(1, "Don't STOP ÀB×c x_y2z")]
     expected = Counter((i, "".join(c.lower() if c.isascii() else c for c in w)) for i, t in rows for w in re.findall("[A-Za-zÀ-ÿ]+", t or "") if len(w) > 1)
